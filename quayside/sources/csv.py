@@ -61,3 +61,15 @@ def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def write_locations_csv(points: DataFrame, path: str) -> None:
+    """Named port points as a headerless CSV, values written as they are."""
+    (
+        points.select("name", "longitude", "latitude")
+        .write.mode("errorifexists")
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
