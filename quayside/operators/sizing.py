@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import scratch_root
+
 # Largest row count of a side that is broadcast to every executor. A cell
 # cover row is two longs, so this is about 100 MB of hash relation.
 DEFAULT_MAX_BROADCAST_ROWS = 4_000_000
@@ -12,6 +14,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 4_000_000
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the session's checkpoint folder."""
+    scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
