@@ -44,28 +44,37 @@ def all_rings(geom) -> Column:
     return F.flatten(_col(geom).getField("parts"))
 
 
+def let(value, fn) -> Column:
+    """``fn(v)`` with ``value`` evaluated once and bound to ``v``: keeps a
+    sub-expression used several times from being copied into the plan."""
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 def close_ring(ring) -> Column:
     """The ring with its first vertex repeated at the end when it is open."""
-    ring = _col(ring)
-    return F.when(F.size(ring) == 0, ring).when(
-        F.element_at(ring, 1) == F.element_at(ring, -1), ring
-    ).otherwise(F.concat(ring, F.array(F.element_at(ring, 1))))
+    return let(
+        _col(ring),
+        lambda r: F.when(F.size(r) == 0, r)
+        .when(F.element_at(r, 1) == F.element_at(r, -1), r)
+        .otherwise(F.concat(r, F.array(F.element_at(r, 1)))),
+    )
 
 
 def ring_edges(ring) -> Column:
     """Edges between consecutive vertices of a (closed) ring."""
-    ring = _col(ring)
-    n = F.size(ring)
-    idx = F.filter(F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))), lambda i: i < n - 1)
-    return F.transform(
-        idx,
-        lambda i: F.struct(
-            F.get(ring, i).getField("x").alias("x1"),
-            F.get(ring, i).getField("y").alias("y1"),
-            F.get(ring, i + 1).getField("x").alias("x2"),
-            F.get(ring, i + 1).getField("y").alias("y2"),
-        ),
-    )
+
+    def pairs(r):
+        k = F.greatest(F.size(r) - 1, F.lit(0))
+        return F.zip_with(
+            F.slice(r, 1, k),
+            F.slice(r, 2, k),
+            lambda a, b: F.struct(
+                a.getField("x").alias("x1"), a.getField("y").alias("y1"),
+                b.getField("x").alias("x2"), b.getField("y").alias("y2"),
+            ),
+        )
+
+    return let(_col(ring), pairs)
 
 
 def polygon_edges(geom) -> Column:
@@ -170,3 +179,105 @@ def first_vertex(geom) -> Column:
 def part_first_vertices(geom) -> Column:
     """The first vertex of every part's outline."""
     return F.transform(_col(geom).getField("parts"), lambda part: F.element_at(F.element_at(part, 1), 1))
+
+
+def first_outline(geom) -> Column:
+    """The outline (first ring) of the first part, closed."""
+    return close_ring(F.element_at(F.element_at(_col(geom).getField("parts"), 1), 1))
+
+
+def edge_length(e: Column) -> Column:
+    return F.hypot(e.getField("x2") - e.getField("x1"), e.getField("y2") - e.getField("y1"))
+
+
+def running_lengths(edges) -> Column:
+    """Running planar length at the end of each edge of an edge array."""
+    return F.aggregate(
+        F.transform(_col(edges), edge_length),
+        F.array().cast("array<double>"),
+        lambda acc, l: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + l)),
+    )
+
+
+def area(geom) -> Column:
+    """Planar area: per part the outline's area minus its holes' (absolute
+    shoelace per ring), summed over parts."""
+
+    def part_area(part):
+        ring_areas = F.transform(part, lambda r: F.abs(ring_signed_area(close_ring(r))))
+        outline = F.coalesce(F.element_at(ring_areas, 1), F.lit(0.0))
+        holes = F.aggregate(F.slice(ring_areas, 2, 1_000_000), F.lit(0.0), lambda acc, a: acc + a)
+        return outline - holes
+
+    return F.aggregate(F.transform(_col(geom).getField("parts"), part_area), F.lit(0.0), lambda acc, a: acc + a)
+
+
+def perimeter(geom) -> Column:
+    """Summed planar length of all (closed) rings of all parts."""
+    return F.aggregate(F.transform(all_rings(geom), lambda r: ring_length(close_ring(r))), F.lit(0.0), lambda acc, a: acc + a)
+
+
+def distinct_vertex_count(geom) -> Column:
+    """Vertices at distinct positions, counted per ring and summed."""
+    return F.aggregate(
+        F.transform(all_rings(geom), lambda r: F.size(F.array_distinct(r))), F.lit(0), lambda acc, a: acc + a
+    )
+
+
+def ring_count(geom) -> Column:
+    return F.size(all_rings(geom))
+
+
+def _orient(ax, ay, bx, by, cx, cy) -> Column:
+    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+
+
+def segments_intersect(a: Column, b: Column) -> Column:
+    """Whether two closed segments (struct x1, y1, x2, y2) share a point."""
+    ax1, ay1, ax2, ay2 = (a.getField(k) for k in ("x1", "y1", "x2", "y2"))
+    bx1, by1, bx2, by2 = (b.getField(k) for k in ("x1", "y1", "x2", "y2"))
+    o1 = _orient(ax1, ay1, ax2, ay2, bx1, by1)
+    o2 = _orient(ax1, ay1, ax2, ay2, bx2, by2)
+    o3 = _orient(bx1, by1, bx2, by2, ax1, ay1)
+    o4 = _orient(bx1, by1, bx2, by2, ax2, ay2)
+    boxes = (
+        (F.greatest(F.least(ax1, ax2), F.least(bx1, bx2)) <= F.least(F.greatest(ax1, ax2), F.greatest(bx1, bx2)))
+        & (F.greatest(F.least(ay1, ay2), F.least(by1, by2)) <= F.least(F.greatest(ay1, ay2), F.greatest(by1, by2)))
+    )
+    collinear = (o1 == 0) & (o2 == 0)
+    return (o1 * o2 <= 0) & (o3 * o4 <= 0) & (~collinear | boxes)
+
+
+def _nonzero_edges(ring) -> Column:
+    return F.filter(ring_edges(close_ring(ring)), lambda e: (e.getField("x1") != e.getField("x2")) | (e.getField("y1") != e.getField("y2")))
+
+
+def ring_self_crosses(ring) -> Column:
+    """Whether two non-adjacent edges of a closed ring share a point
+    (zero-length edges from repeated vertices are ignored)."""
+
+    def crosses(edges):
+        m = F.size(edges)
+        idx = F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0)))
+        return F.when(m > 3, F.exists(
+            idx,
+            lambda i: F.exists(
+                F.filter(idx, lambda j: (j > i + 1) & ~((i == 0) & (j == m - 1))),
+                lambda j: segments_intersect(F.get(edges, i), F.get(edges, j)),
+            ),
+        )).otherwise(F.lit(False))
+
+    return let(_nonzero_edges(ring), crosses)
+
+
+def has_open_ring(geom) -> Column:
+    return F.exists(all_rings(geom), lambda r: (F.size(r) > 0) & (F.element_at(r, 1) != F.element_at(r, -1)))
+
+
+def has_few_vertices(geom, minimum: int = 4) -> Column:
+    """Some ring has fewer than ``minimum`` vertices once closed."""
+    return F.exists(all_rings(geom), lambda r: F.size(close_ring(r)) < minimum)
+
+
+def self_crossing(geom) -> Column:
+    return F.exists(all_rings(geom), ring_self_crosses)

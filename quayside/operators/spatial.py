@@ -93,30 +93,10 @@ def points_near_polygons(
     return hit.select(F.col("_key").alias(point_key), F.col("_pid").alias(polygon_id))
 
 
-def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
-
-
-def segments_intersect(a: Column, b: Column) -> Column:
-    """Whether two closed segments (struct x1, y1, x2, y2) share a point."""
-    ax1, ay1, ax2, ay2 = (a.getField(k) for k in ("x1", "y1", "x2", "y2"))
-    bx1, by1, bx2, by2 = (b.getField(k) for k in ("x1", "y1", "x2", "y2"))
-    o1 = _orient(ax1, ay1, ax2, ay2, bx1, by1)
-    o2 = _orient(ax1, ay1, ax2, ay2, bx2, by2)
-    o3 = _orient(bx1, by1, bx2, by2, ax1, ay1)
-    o4 = _orient(bx1, by1, bx2, by2, ax2, ay2)
-    boxes = (
-        (F.greatest(F.least(ax1, ax2), F.least(bx1, bx2)) <= F.least(F.greatest(ax1, ax2), F.greatest(bx1, bx2)))
-        & (F.greatest(F.least(ay1, ay2), F.least(by1, by2)) <= F.least(F.greatest(ay1, ay2), F.greatest(by1, by2)))
-    )
-    collinear = (o1 == 0) & (o2 == 0)
-    return (o1 * o2 <= 0) & (o3 * o4 <= 0) & (~collinear | boxes)
-
-
 def polygons_intersect(edges_a: Column, verts_a: Column, edges_b: Column, verts_b: Column) -> Column:
     """Whether two polygons share a point: some edges meet, or a part of one
     lies inside the other (tested by the part's first vertex)."""
-    edge_hit = F.exists(edges_a, lambda a: F.exists(edges_b, lambda b: segments_intersect(a, b)))
+    edge_hit = F.exists(edges_a, lambda a: F.exists(edges_b, lambda b: geo.segments_intersect(a, b)))
     a_in_b = F.exists(verts_a, lambda v: geo.inside_edges(edges_b, v.getField("x"), v.getField("y")))
     b_in_a = F.exists(verts_b, lambda v: geo.inside_edges(edges_a, v.getField("x"), v.getField("y")))
     return edge_hit | a_in_b | b_in_a
@@ -157,6 +137,26 @@ def boundary_segments(polygons: DataFrame, id_col: str, geometry_col: str = "geo
     ).select("_pid", "e.*")
 
 
+def split_segments(segs: DataFrame, max_len: float) -> DataFrame:
+    """Cuts each segment ``(x1, y1, x2, y2)`` into equal collinear pieces no
+    longer than ``max_len``, so a piece's box touches at most 2 x 2 tiles of
+    that size. The nearest point on the pieces is the nearest on the segment."""
+    n = F.greatest(F.ceil(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")) / F.lit(max_len)), F.lit(1)).cast("int")
+    d = segs.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("_i"), n.alias("_n"))
+
+    def at(i, a, b):
+        return F.when(i == F.col("_n"), F.col(b)).otherwise(F.col(a) + (F.col(b) - F.col(a)) * i / F.col("_n"))
+
+    i0, i1 = F.col("_i"), F.col("_i") + 1
+    return d.select(
+        *[c for c in segs.columns if c not in ("x1", "y1", "x2", "y2")],
+        at(i0, "x1", "x2").alias("x1"),
+        at(i0, "y1", "y2").alias("y1"),
+        at(i1, "x1", "x2").alias("x2"),
+        at(i1, "y1", "y2").alias("y2"),
+    )
+
+
 # Tile sizes of the nearest-boundary levels; the last covers the whole plane.
 NEAREST_LEVELS = (0.05, 0.5, 5.0, 45.0, 360.0)
 
@@ -187,7 +187,7 @@ def nearest_boundary_point(
             F.greatest("x1", "x2").alias("xmax"),
             F.greatest("y1", "y2").alias("ymax"),
         )
-        seg_tiles = explode_box_tiles(segs, box, tile).select("_tr", "_tc", "x1", "y1", "x2", "y2")
+        seg_tiles = explode_box_tiles(split_segments(segs, tile), box, tile).select("_tr", "_tc", "x1", "y1", "x2", "y2")
         near = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
         p = point_tile(pending, F.col("_x"), F.col("_y"), tile).select(
             "_key", "_x", "_y", F.explode(near).alias("_n"), "_tr", "_tc"
