@@ -66,7 +66,7 @@ def drift_angle(cog: Column, heading: Column, circular: bool = False) -> Column:
     )
 
 
-def _nan_to_null(c: str) -> Column:
+def nan_to_null(c: str) -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
 
 
@@ -90,10 +90,10 @@ def pane_summaries(
         "LATITUDE",
         "LONGITUDE",
         "h3_cell",
-        _nan_to_null("SOG"),
-        _nan_to_null("COG"),
-        _nan_to_null("TRUEHEADING"),
-        _nan_to_null("ROT"),
+        nan_to_null("SOG"),
+        nan_to_null("COG"),
+        nan_to_null("TRUEHEADING"),
+        nan_to_null("ROT"),
         "NAVSTATUSCODE",
         "SHIPANDCARGOTYPECODE",
         "MAXDRAUGHT",
