@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 # Degrees per metre used by the project's planar buffers (111,111 m per degree).
 METRES_PER_DEGREE = 111_111.0
+RING_TYPE = "array<struct<x:double,y:double>>"
 
 
 def metres_to_degrees(m: float) -> float:
@@ -173,17 +174,22 @@ def bbox(geom) -> Column:
 
 
 def first_vertex(geom) -> Column:
-    return F.element_at(F.element_at(F.element_at(_col(geom).getField("parts"), 1), 1), 1)
+    return F.try_element_at(F.try_element_at(F.try_element_at(_col(geom).getField("parts"), F.lit(1)), F.lit(1)), F.lit(1))
 
 
 def part_first_vertices(geom) -> Column:
     """The first vertex of every part's outline."""
-    return F.transform(_col(geom).getField("parts"), lambda part: F.element_at(F.element_at(part, 1), 1))
+    return F.filter(
+        F.transform(_col(geom).getField("parts"), lambda part: F.try_element_at(F.try_element_at(part, F.lit(1)), F.lit(1))),
+        lambda v: v.isNotNull(),
+    )
 
 
 def first_outline(geom) -> Column:
     """The outline (first ring) of the first part, closed."""
-    return close_ring(F.element_at(F.element_at(_col(geom).getField("parts"), 1), 1))
+    return close_ring(F.coalesce(
+        F.try_element_at(F.try_element_at(_col(geom).getField("parts"), F.lit(1)), F.lit(1)), F.array().cast(RING_TYPE)
+    ))
 
 
 def edge_length(e: Column) -> Column:
@@ -205,7 +211,7 @@ def area(geom) -> Column:
 
     def part_area(part):
         ring_areas = F.transform(part, lambda r: F.abs(ring_signed_area(close_ring(r))))
-        outline = F.coalesce(F.element_at(ring_areas, 1), F.lit(0.0))
+        outline = F.coalesce(F.try_element_at(ring_areas, F.lit(1)), F.lit(0.0))
         holes = F.aggregate(F.slice(ring_areas, 2, 1_000_000), F.lit(0.0), lambda acc, a: acc + a)
         return outline - holes
 
@@ -271,7 +277,7 @@ def ring_self_crosses(ring) -> Column:
 
 
 def has_open_ring(geom) -> Column:
-    return F.exists(all_rings(geom), lambda r: (F.size(r) > 0) & (F.element_at(r, 1) != F.element_at(r, -1)))
+    return F.exists(all_rings(geom), lambda r: F.coalesce(F.try_element_at(r, F.lit(1)) != F.try_element_at(r, F.lit(-1)), F.lit(False)))
 
 
 def has_few_vertices(geom, minimum: int = 4) -> Column:

@@ -197,9 +197,13 @@ def union_polygons(geometries: list) -> dict | None:
     holes = [r for r in rings if signed_area(r) < 0]
     parts = [[o] for o in outlines]
     for h in holes:
+        # A point just inside the union beside the hole's first piece: it is
+        # strictly within the outline that holds the hole.
+        d0 = h[1] - h[0]
+        probe = ((h[0] + h[1]) / 2 + eps * np.array([-d0[1], d0[0]]) / np.hypot(d0[0], d0[1]))[None, :]
         best = None
         for pi_, o in enumerate(outlines):
-            if _inside(h[:1], _edges([o]))[0] and (best is None or signed_area(o) < signed_area(outlines[best])):
+            if _inside(probe, _edges([o]))[0] and (best is None or signed_area(o) < signed_area(outlines[best])):
                 best = pi_
         if best is not None:
             parts[best].append(h)
