@@ -11,7 +11,7 @@ shared transponder id) sends.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import time as tm
@@ -129,6 +129,39 @@ def pane_summaries(
     return panes, hist
 
 
+def window_spreads(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """``cog_iqr``, ``drift_iqr``, ``rate_of_turn_iqr`` per ``keys`` from
+    histogram rows ``(keys, kind, v, c)`` (a value may appear in several
+    rows). Rows are ordered by value within (keys, kind) and a running count
+    tells which rows hold the two quartile ranks, so everything stays in
+    sort-based window and aggregate operators."""
+    part = Window.partitionBy(*keys, "kind")
+    h = hist.withColumns(
+        {
+            "_cum": F.sum("c").over(part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_n": F.sum("c").over(part),
+        }
+    )
+    before = F.col("_cum") - F.col("c")
+
+    def holds(q):
+        r = nearest_rank(F.col("_n"), q)
+        return (before <= r) & (r < F.col("_cum"))
+
+    h = h.withColumns({"_q1": holds(0.25), "_q3": holds(0.75)}).where(F.col("_q1") | F.col("_q3"))
+    aggs = []
+    for kind, name in ((KIND_COG, "cog"), (KIND_DRIFT, "drift"), (KIND_ROT, "rot")):
+        for q in ("_q1", "_q3"):
+            aggs.append(F.max(F.when((F.col("kind") == kind) & F.col(q), F.col("v"))).alias(f"{name}{q}"))
+    q = h.groupBy(*keys).agg(*aggs)
+    return q.select(
+        *keys,
+        F.abs(F.col("cog_q1") - F.col("cog_q3")).alias("cog_iqr"),
+        F.abs(F.col("drift_q1") - F.col("drift_q3")).alias("drift_iqr"),
+        F.abs(F.col("rot_q1") - F.col("rot_q3")).alias("rate_of_turn_iqr"),
+    )
+
+
 def _to_windows(df: DataFrame, panes_per_window: int, pane_us: int) -> DataFrame:
     """Each pane row once per window containing it, with ``_win`` its start."""
     k = F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1)))
@@ -168,21 +201,7 @@ def window_summary(
             F.bool_or("anchored").alias("anchored"),
         )
     )
-    spreads = (
-        _to_windows(hist, per, every_us)
-        .groupBy(*wkeys)
-        .agg(
-            F.collect_list(F.when(F.col("kind") == KIND_COG, F.struct("v", "c"))).alias("h_cog"),
-            F.collect_list(F.when(F.col("kind") == KIND_DRIFT, F.struct("v", "c"))).alias("h_drift"),
-            F.collect_list(F.when(F.col("kind") == KIND_ROT, F.struct("v", "c"))).alias("h_rot"),
-        )
-        .select(
-            *wkeys,
-            iqr(F.col("h_cog")).alias("cog_iqr"),
-            iqr(F.col("h_drift")).alias("drift_iqr"),
-            iqr(F.col("h_rot")).alias("rate_of_turn_iqr"),
-        )
-    )
+    spreads = window_spreads(_to_windows(hist, per, every_us), wkeys)
     out = main.join(spreads, wkeys, "left")
     return out.withColumn("window_start", tm.from_epoch_micros("_win")).drop("_win")
 
