@@ -7,6 +7,10 @@ joined to its candidate pairs by id afterwards, so edges are never copied
 per tile. Nearest-neighbour search runs in levels of growing tile size:
 a point whose nearest segment lies within one tile of it is final; the rest
 (few) go on to the next, coarser level.
+
+Join sides here come from the port and gazetteer tables, which stay small
+as reports grow; no broadcast is forced, adaptive execution broadcasts a
+side once its measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import geodesic
 from quayside.functions import geometry as geo
-from quayside.operators.sizing import broadcast_if_small, materialize
+from quayside.operators.sizing import materialize
 
 # Planar buffer of the port tests: 15 km at 111,111 m per degree.
 NEAR_RADIUS_DEG = geo.metres_to_degrees(15_000)
@@ -86,9 +90,8 @@ def points_near_polygons(
         "_pid", "_tr", "_tc"
     )
     pts = point_tile(points.select(F.col(point_key).alias("_key"), x.alias("_x"), y.alias("_y")), F.col("_x"), F.col("_y"), tile)
-    tiles, _ = broadcast_if_small(tiles)
     cand = pts.join(tiles, ["_tr", "_tc"]).select("_key", "_x", "_y", "_pid").dropDuplicates(["_key", "_pid"])
-    edges, _ = broadcast_if_small(polys.select("_pid", "_edges"))
+    edges = polys.select("_pid", "_edges")
     hit = cand.join(edges, "_pid").where(near_or_inside(F.col("_edges"), F.col("_x"), F.col("_y"), radius))
     return hit.select(F.col("_key").alias(point_key), F.col("_pid").alias(polygon_id))
 
@@ -122,8 +125,8 @@ def intersecting_pairs(
         & (F.col("_rb.ymin") <= F.col("_lb.ymax"))
     )
     cand = lt.join(rt, ["_tr", "_tc"]).where(boxes_meet).select("_l", "_r").distinct()
-    le, _ = broadcast_if_small(lp.select(F.col("_pid").alias("_l"), F.col("_edges").alias("_le"), F.col("_verts").alias("_lv")))
-    re_, _ = broadcast_if_small(rp.select(F.col("_pid").alias("_r"), F.col("_edges").alias("_re"), F.col("_verts").alias("_rv")))
+    le = lp.select(F.col("_pid").alias("_l"), F.col("_edges").alias("_le"), F.col("_verts").alias("_lv"))
+    re_ = rp.select(F.col("_pid").alias("_r"), F.col("_edges").alias("_re"), F.col("_verts").alias("_rv"))
     hit = cand.join(le, "_l").join(re_, "_r").where(
         polygons_intersect(F.col("_le"), F.col("_lv"), F.col("_re"), F.col("_rv"))
     )
@@ -158,7 +161,7 @@ def split_segments(segs: DataFrame, max_len: float) -> DataFrame:
 
 
 # Tile sizes of the nearest-boundary levels; the last covers the whole plane.
-NEAREST_LEVELS = (0.05, 0.5, 5.0, 45.0, 360.0)
+NEAREST_LEVELS = (0.1, 2.0, 360.0)
 
 
 def nearest_boundary_point(
@@ -201,6 +204,8 @@ def nearest_boundary_point(
         best = j.groupBy("_key").agg(
             F.min(F.struct(F.hypot(F.col("_x") - qx, F.col("_y") - qy).alias("d"), qx.alias("x"), qy.alias("y"))).alias("b")
         )
+        # Each level's answers feed both the result and the next level's
+        # pending points: store them once, which also keeps plans short.
         best = materialize(best)
         done = best if last else best.where(F.col("b.d") <= F.lit(tile))
         results.append(done.select("_key", F.col("b.x").alias("snap_x"), F.col("b.y").alias("snap_y"), F.col("b.d").alias("snap_dist")))
