@@ -134,7 +134,7 @@ def monthly_calls_per_country(calls: DataFrame, polygons: DataFrame) -> DataFram
         F.col("id").alias("port_id"), F.upper(F.trim("country_code")).alias("country_code")
     )
     return (
-        calls.join(F.broadcast(countries), "port_id")
+        calls.join(countries, "port_id")
         .groupBy("country_code", tm.month_start("TIMESTAMPUTC_PORTCALL").alias("month"))
         .agg(F.count("*").alias("calls"), F.countDistinct("MMSI").alias("vessels"))
     )

@@ -54,8 +54,8 @@ def stops_outside_ports(reports: DataFrame, polygons: DataFrame, min_vessels: in
     s = (
         stationary(reports)
         .where((F.col("LATITUDE") != 91) & (F.col("LONGITUDE") != 181))
-        .dropDuplicates()
         .join(port_cells, "h3_cell", "left_anti")
+        .dropDuplicates()
     )
     return (
         s.groupBy("h3_cell")
