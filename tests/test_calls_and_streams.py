@@ -169,3 +169,12 @@ def test_decode_reasons(spark):
     assert got[0] == (None, 0.5)
     assert got[1][0] is None
     assert [got[k][0] for k in (2, 3, 4, 5)] == ["invalid_json", "missing_mmsi", "missing_time", "bad_time"]
+
+
+def test_stream_events_equal_batch_events(spark):
+    from quayside.plans.events import EVENT_COLUMNS, port_events
+
+    d = data_dir("sf0.01")
+    msgs = Tables(spark, d).ais_messages.dropDuplicates(["partition", "offset"])
+    batch = port_events(decoded_reports(msgs).drop("partition", "offset")).select(*EVENT_COLUMNS)
+    assert_same_rows(streams.stream_port_events_job(spark, d), batch.toPandas())
