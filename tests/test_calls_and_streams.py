@@ -178,3 +178,11 @@ def test_stream_events_equal_batch_events(spark):
     msgs = Tables(spark, d).ais_messages.dropDuplicates(["partition", "offset"])
     batch = port_events(decoded_reports(msgs).drop("partition", "offset")).select(*EVENT_COLUMNS)
     assert_same_rows(streams.stream_port_events_job(spark, d), batch.toPandas())
+
+
+def test_stream_calls_equal_batch_calls(spark):
+    d = data_dir("odd")
+    t = Tables(spark, d)
+    msgs = t.ais_messages.dropDuplicates(["partition", "offset"])
+    batch = calls.port_calls(decoded_reports(msgs).drop("partition", "offset"), calls.port_cover(t.port_polygons))
+    assert_same_rows(streams.stream_port_calls_job(spark, d), batch.toPandas())
