@@ -197,3 +197,27 @@ def test_approximate_counts(spark):
     cutoff = counts.iloc[min(100, len(counts)) - 1]
     must = set(counts[counts > cutoff + 0.02 * total].index)
     assert must <= set(top.h3_cell)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_event_variants(spark, folder):
+    d = data_dir(folder)
+    con = duck(d)
+    base = reference_sql()["port_events"]
+    speed = base.replace("coalesce(max_sog = 1, false) AS no_sog_event", "coalesce(max_sog <= 0.2, false) AS no_sog_event")
+    assert speed != base
+    assert_same_rows(events.port_events_speed_threshold_job(spark, d), con.sql(speed).df())
+    circ = base.replace(
+        "abs(abs(COG) - abs(TRUEHEADING)) AS drift",
+        "CASE WHEN TRUEHEADING = 511 OR COG = 360 THEN NULL ELSE least(abs(fmod360(COG) - fmod360(TRUEHEADING)), "
+        "360 - abs(fmod360(COG) - fmod360(TRUEHEADING))) END AS drift",
+    )
+    assert circ != base
+    # Non-negative remainder without adding 360 to values already in range.
+    con.execute("CREATE MACRO fmod360(v) AS CASE WHEN v % 360 < 0 THEN v % 360 + 360 ELSE v % 360 END")
+    assert_same_rows(events.port_events_circular_drift_job(spark, d), con.sql(circ).df())
+    trimmed = con.sql(
+        f"WITH e AS ({base}), f AS (SELECT MMSI, min(TIMESTAMPUTC) AS t0 FROM ais_reports GROUP BY 1) "
+        "SELECT e.* FROM e JOIN f USING (MMSI) WHERE epoch_us(e.TIMESTAMPUTC) >= (epoch_us(t0) // 1800000000) * 1800000000"
+    ).df()
+    assert_same_rows(events.port_events_trimmed_job(spark, d), trimmed)
