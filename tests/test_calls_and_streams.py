@@ -186,3 +186,47 @@ def test_stream_calls_equal_batch_calls(spark):
     msgs = t.ais_messages.dropDuplicates(["partition", "offset"])
     batch = calls.port_calls(decoded_reports(msgs).drop("partition", "offset"), calls.port_cover(t.port_polygons))
     assert_same_rows(streams.stream_port_calls_job(spark, d), batch.toPandas())
+
+
+def test_anchorage_waits_follow_previous_stay(spark):
+    d = data_dir("sf0.1")
+    t = Tables(spark, d)
+    anchor = stays.stays(t.ais_reports, stays.area_cover(t.port_polygons, anchorage=True)).toPandas()
+    berth = stays.stays(t.ais_reports, stays.area_cover(t.port_polygons, anchorage=False)).toPandas()
+    anchor["at_anchorage"], berth["at_anchorage"] = True, False
+    both = pd.concat([anchor, berth]).sort_values(["MMSI", "arrival", "at_anchorage", "port_id"])
+    want = []
+    for _, g in both.groupby("MMSI"):
+        prev = None
+        for row in g.itertuples():
+            if prev is not None and not row.at_anchorage and prev.at_anchorage:
+                gap = (row.arrival - prev.departure).total_seconds()
+                if 0 <= gap <= 24 * 3600:
+                    want.append((row.MMSI, prev.port_id, prev.arrival, row.port_id, row.arrival,
+                                 (row.arrival - prev.arrival).total_seconds() / 3600))
+            prev = row
+    cols = ["MMSI", "anchorage_id", "anchorage_arrival", "berth_port_id", "berth_arrival", "wait_hours"]
+    assert want
+    assert_same_rows(stays.anchorage_wait_before_berth_job(spark, d), pd.DataFrame(want, columns=cols))
+
+
+def test_dwell_by_ship_category(spark):
+    d = data_dir("sf0.01")
+    t = Tables(spark, d)
+    typed = stays.stays(t.ais_reports, stays.area_cover(t.port_polygons, anchorage=False), with_type=True).toPandas()
+    got = stays.port_dwell_by_ship_type_job(spark, d).toPandas()
+    from quayside.functions.labels import OTHER, SHIP_TYPE_RANGES
+
+    def label(code):
+        for lo, hi, name in SHIP_TYPE_RANGES:
+            if code == code and code is not None and lo <= code <= hi:
+                return name
+        return OTHER
+
+    typed["label"] = typed.SHIPANDCARGOTYPECODE.map(label)
+    sizes = typed.groupby(["port_id", "label"]).size()
+    assert len(got) == len(sizes)
+    for row in got.itertuples():
+        vals = typed[(typed.port_id == row.port_id) & (typed.label == row.label)].hours
+        assert row.stays == sizes[(row.port_id, row.label)] == len(vals)
+        assert row.hours_p50 in set(vals) and row.hours_p90 in set(vals)
