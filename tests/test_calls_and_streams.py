@@ -230,3 +230,19 @@ def test_dwell_by_ship_category(spark):
         vals = typed[(typed.port_id == row.port_id) & (typed.label == row.label)].hours
         assert row.stays == sizes[(row.port_id, row.label)] == len(vals)
         assert row.hours_p50 in set(vals) and row.hours_p90 in set(vals)
+
+
+@pytest.mark.parametrize("chunk_minutes", [5, 60, 24 * 60])
+def test_islands_do_not_depend_on_chunks(spark, chunk_minutes):
+    from quayside.operators.sequences import islands
+
+    d = data_dir("odd")
+    t = Tables(spark, d)
+    cover = stays.area_cover(t.port_polygons, anchorage=False)
+    r = t.ais_reports.dropDuplicates().select("MMSI", "TIMESTAMPUTC", "LONGITUDE", "LATITUDE", "h3_cell").join(cover, "h3_cell", "left")
+    ref = islands(r, ["MMSI"], ["TIMESTAMPUTC", "LONGITUDE", "LATITUDE"], "port_id", 2 * 3600 * 10**6,
+                  chunk_us=10**15).select("MMSI", "port_id", "start", "end", "rows").toPandas()
+    got = islands(r, ["MMSI"], ["TIMESTAMPUTC", "LONGITUDE", "LATITUDE"], "port_id", 2 * 3600 * 10**6,
+                  chunk_us=chunk_minutes * 60 * 10**6).select("MMSI", "port_id", "start", "end", "rows")
+    assert len(ref) > 0
+    assert_same_rows(got, ref)
