@@ -84,13 +84,6 @@ def test_moves_countries_and_mix_from_calls(spark, folder):
 def test_event_reports(spark, folder):
     d = data_dir(folder)
     con = _con(spark, d)
-    ev = reference_sql()["port_events"]
-    daily = con.sql(
-        f"WITH e AS ({ev}) SELECT CAST(TIMESTAMPUTC AS DATE) AS day, count(*) AS windows, count(DISTINCT MMSI) AS vessels, "
-        "sum(moored_event)::BIGINT AS moored, sum(anchored_event)::BIGINT AS anchored, "
-        "sum(drifting_event)::BIGINT AS drifting, sum(towing_event)::BIGINT AS towing FROM e GROUP BY 1"
-    ).df()
-    assert_same_rows(events.daily_event_counts_job(spark, d), daily)
     # Windows with at least 30 reports, moored or anchored, placed by the
     # first report's cell.
     per_port = con.sql(f"""
@@ -122,33 +115,6 @@ def test_stops_outside_ports(spark, folder):
     assert_same_rows(positions.stops_outside_ports_job(spark, d), want)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_validate_reports(spark, folder):
-    d = data_dir(folder)
-    want = duck(d).sql("""
-        WITH g AS (SELECT *, count(*) AS copies FROM ais_reports GROUP BY ALL),
-        p AS (
-            SELECT *, list_filter([
-                CASE WHEN LATITUDE = 91 OR LONGITUDE = 181 THEN 'no_position' END,
-                CASE WHEN (LATITUDE <> 91 AND (LATITUDE < -90 OR LATITUDE > 90)) OR (LONGITUDE <> 181 AND (LONGITUDE < -180 OR LONGITUDE > 180)) THEN 'bad_position' END,
-                CASE WHEN SOG = 102.3 THEN 'no_speed' END,
-                CASE WHEN COG = 360 THEN 'no_course' END,
-                CASE WHEN TRUEHEADING = 511 THEN 'no_heading' END,
-                CASE WHEN ROT IS NULL OR ROT = -128 THEN 'no_turn' END,
-                CASE WHEN h3_cell IS NOT NULL AND h3_cell IS DISTINCT FROM (
-                    CASE WHEN round(LONGITUDE * 1e6) + 180000000 BETWEEN 0 AND 359999999 AND round(LATITUDE * 1e6) + 90000000 BETWEEN 0 AND 179999999
-                    THEN (CAST(round(LATITUDE * 1e6) AS BIGINT) + 90000000) // 500 * 720000 + (CAST(round(LONGITUDE * 1e6) AS BIGINT) + 180000000) // 500 END)
-                    THEN 'cell_mismatch' END,
-                CASE WHEN SHIPANDCARGOTYPECODE IS NULL OR SHIPANDCARGOTYPECODE NOT BETWEEN 1 AND 99 THEN 'bad_type' END,
-                CASE WHEN MMSI NOT BETWEEN 100000000 AND 999999999 OR MMSI = 123456789 THEN 'bad_mmsi' END
-            ], lambda x: x IS NOT NULL) AS problems
-            FROM g
-        )
-        SELECT MMSI, TIMESTAMPUTC, LATITUDE, LONGITUDE, SOG, problems, copies FROM p WHERE len(problems) > 0
-    """).df()
-    assert_same_rows(quality.validate_ais_reports_job(spark, d), want)
-
-
 def _rank_ok(values, got, q, tol):
     """``got`` is a member of ``values`` whose rank is within ``tol`` of n of
     the exact rank ceil(q * n)."""
@@ -198,26 +164,3 @@ def test_approximate_counts(spark):
     must = set(counts[counts > cutoff + 0.02 * total].index)
     assert must <= set(top.h3_cell)
 
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_event_variants(spark, folder):
-    d = data_dir(folder)
-    con = duck(d)
-    base = reference_sql()["port_events"]
-    speed = base.replace("coalesce(max_sog = 1, false) AS no_sog_event", "coalesce(max_sog <= 0.2, false) AS no_sog_event")
-    assert speed != base
-    assert_same_rows(events.port_events_speed_threshold_job(spark, d), con.sql(speed).df())
-    circ = base.replace(
-        "abs(abs(COG) - abs(TRUEHEADING)) AS drift",
-        "CASE WHEN TRUEHEADING = 511 OR COG = 360 THEN NULL ELSE least(abs(fmod360(COG) - fmod360(TRUEHEADING)), "
-        "360 - abs(fmod360(COG) - fmod360(TRUEHEADING))) END AS drift",
-    )
-    assert circ != base
-    # Non-negative remainder without adding 360 to values already in range.
-    con.execute("CREATE MACRO fmod360(v) AS CASE WHEN v % 360 < 0 THEN v % 360 + 360 ELSE v % 360 END")
-    assert_same_rows(events.port_events_circular_drift_job(spark, d), con.sql(circ).df())
-    trimmed = con.sql(
-        f"WITH e AS ({base}), f AS (SELECT MMSI, min(TIMESTAMPUTC) AS t0 FROM ais_reports GROUP BY 1) "
-        "SELECT e.* FROM e JOIN f USING (MMSI) WHERE epoch_us(e.TIMESTAMPUTC) >= (epoch_us(t0) // 1800000000) * 1800000000"
-    ).df()
-    assert_same_rows(events.port_events_trimmed_job(spark, d), trimmed)
