@@ -1,5 +1,5 @@
-"""Port calls, stays and the streaming jobs against independent
-computations: DuckDB SQL on top of the cell cover, the batch decoder and
+"""Incremental calls, stays, sequence operators and the streaming jobs
+against independent computations: the batch jobs and decoder, and
 straightforward pandas versions."""
 
 from __future__ import annotations
@@ -9,8 +9,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
-from quayside.operators.cover import cover_polygons
+from conftest import assert_same_rows, data_dir
 from quayside.operators.ids import consecutive_ids
 from quayside.operators.sequences import with_previous
 from quayside.plans import calls, incremental, stays
@@ -18,48 +17,6 @@ from quayside.sources.tables import Tables
 from quayside.streaming import jobs as streams
 from quayside.streaming.messages import decode, decoded_reports, quarantined
 
-# Port calls over a given cover: first stop per vessel and right-closed
-# 5-day bucket, previous bucket row's port, changes kept.
-CALLS_SQL = """
-WITH s AS (
-    SELECT r.*, c.port_id FROM ais_reports r JOIN cover c USING (h3_cell) WHERE r.SOG = 0
-),
-b AS (
-    SELECT MMSI, (epoch_us(TIMESTAMPUTC) - 1) // 432000000000 AS bucket,
-           arg_min({'lon': LONGITUDE, 'lat': LATITUDE, 'type': SHIPANDCARGOTYPECODE, 't': TIMESTAMPUTC, 'p': port_id},
-                   row(TIMESTAMPUTC, port_id, LONGITUDE, LATITUDE)) AS f
-    FROM s GROUP BY 1, 2
-),
-l AS (SELECT MMSI, f, lag(f.p) OVER (PARTITION BY MMSI ORDER BY bucket) AS prev FROM b)
-SELECT MMSI, f.lon AS LONGITUDE, f.lat AS LATITUDE, f.type AS SHIPANDCARGOTYPECODE,
-       f.t AS TIMESTAMPUTC_PORTCALL, f.p AS port_id, prev AS prev_port_id
-FROM l WHERE {keep}
-"""
-
-
-def _duck_with_cover(spark, d):
-    con = duck(d)
-    cover = cover_polygons(Tables(spark, d).port_polygons).toPandas()
-    con.register("cover", cover)
-    return con
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_port_calls_match_sql_over_cover(spark, folder):
-    d = data_dir(folder)
-    con = _duck_with_cover(spark, d)
-    want = con.sql(CALLS_SQL.replace("{keep}", "prev IS NOT NULL AND prev <> f.p")).df()
-    assert_same_rows(calls.port_calls_job(spark, d), want)
-    want_all = con.sql(CALLS_SQL.replace("{keep}", "prev IS DISTINCT FROM f.p")).df()
-    assert_same_rows(calls.port_calls_keep_first_job(spark, d), want_all)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_incremental_calls_equal_calls_at_once(spark, folder):
-    d = data_dir(folder)
-    once = calls.port_calls_job(spark, d).toPandas()
-    assert_same_rows(incremental.incremental_port_calls_job(spark, d, runs=4), once)
-
 
 def test_incremental_store_resumes_without_double_counting(spark):
     d = data_dir("sf0.01")

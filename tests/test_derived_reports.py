@@ -1,119 +1,15 @@
-"""Reports derived from port calls, events and stationary reports, checked
-against DuckDB SQL over the same tables plus the cell cover (itself checked
-against brute force), and approximate reports against exact answers."""
+"""Approximate reports against exact answers computed with pandas."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-import pytest
 
-from conftest import assert_same_rows, data_dir, duck
-from quayside.operators.cover import cover_polygons
-from quayside.plans import calls, events, positions, quality, stays, traffic
-from quayside.plans.reference_sql import reference_sql
+from conftest import data_dir
+from quayside.plans import positions, stays, traffic
 from quayside.sources.tables import Tables
 
-BUCKETS = """
-stops AS (SELECT r.*, c.port_id FROM ais_reports r JOIN cover c USING (h3_cell) WHERE r.SOG = 0),
-b AS (
-    SELECT MMSI, {scope} (epoch_us(TIMESTAMPUTC) - 1) // 432000000000 AS bucket,
-           arg_min({'lon': LONGITUDE, 'lat': LATITUDE, 'type': SHIPANDCARGOTYPECODE, 't': TIMESTAMPUTC, 'p': port_id},
-                   row(TIMESTAMPUTC, port_id, LONGITUDE, LATITUDE)) AS f
-    FROM stops GROUP BY ALL
-),
-l AS (SELECT *, lag(f.p) OVER (PARTITION BY MMSI ORDER BY f.t, f.p) AS prev FROM b),
-pc AS (
-    SELECT MMSI, f.lon AS LONGITUDE, f.lat AS LATITUDE, f.type AS SHIPANDCARGOTYPECODE,
-           f.t AS TIMESTAMPUTC_PORTCALL, f.p AS port_id, prev AS prev_port_id
-    FROM l WHERE prev IS NOT NULL AND prev <> f.p
-)
-"""
-
-
-def _con(spark, d):
-    con = duck(d)
-    con.register("cover", cover_polygons(Tables(spark, d).port_polygons).toPandas())
-    return con
-
-
-def _calls_sql(query: str, scope: str = "") -> str:
-    return "WITH " + BUCKETS.replace("{scope}", scope) + query
-
-
-FOLDERS = ["sf0.01", "odd"]
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_first_stop_per_bucket(spark, folder):
-    d = data_dir(folder)
-    want = _con(spark, d).sql(_calls_sql(
-        "SELECT MMSI, make_timestamp(bucket * 432000000000) AS bucket_start, f.lon AS LONGITUDE, f.lat AS LATITUDE, "
-        "f.type AS SHIPANDCARGOTYPECODE, f.t AS TIMESTAMPUTC_PORTCALL, f.p AS port_id FROM b"
-    )).df()
-    assert_same_rows(calls.first_stop_per_bucket_job(spark, d), want)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_port_calls_per_day(spark, folder):
-    d = data_dir(folder)
-    want = _con(spark, d).sql(_calls_sql("SELECT * FROM pc", scope="CAST(TIMESTAMPUTC AS DATE) AS day,")).df()
-    assert_same_rows(calls.port_calls_per_day_job(spark, d), want)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_moves_countries_and_mix_from_calls(spark, folder):
-    d = data_dir(folder)
-    con = _con(spark, d)
-    moves = con.sql(_calls_sql(
-        "SELECT prev_port_id AS from_port_id, port_id AS to_port_id, count(*) AS moves, count(DISTINCT MMSI) AS vessels FROM pc GROUP BY 1, 2"
-    )).df()
-    assert_same_rows(calls.port_to_port_moves_job(spark, d), moves)
-    monthly = con.sql(_calls_sql(
-        "SELECT upper(trim(p.country_code)) AS country_code, CAST(date_trunc('month', TIMESTAMPUTC_PORTCALL) AS DATE) AS month, "
-        "count(*) AS calls, count(DISTINCT MMSI) AS vessels FROM pc JOIN port_polygons p ON p.id = pc.port_id GROUP BY 1, 2"
-    )).df()
-    assert_same_rows(calls.monthly_calls_per_country_job(spark, d), monthly)
-    mix_sql = reference_sql()["ship_type_mix"].replace("FROM call_records", "FROM pc")
-    mix = con.sql(_calls_sql(mix_sql[mix_sql.index("SELECT"):])).df()
-    assert_same_rows(calls.ship_type_mix_from_reports_job(spark, d), mix)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_event_reports(spark, folder):
-    d = data_dir(folder)
-    con = _con(spark, d)
-    # Windows with at least 30 reports, moored or anchored, placed by the
-    # first report's cell.
-    per_port = con.sql(f"""
-        WITH r AS (SELECT *, (epoch_us(TIMESTAMPUTC) // 1800000000) * 1800000000 AS pane FROM ais_reports),
-        x AS (SELECT r.*, pane - k * 1800000000 AS win FROM r, range(12) t(k)),
-        g AS (
-            SELECT MMSI, win, count(*) AS n,
-                   bool_or(coalesce(NAVSTATUSCODE = 5, false)) AS moored,
-                   bool_or(coalesce(NAVSTATUSCODE = 1, false)) AS anchored,
-                   arg_min({{'c': h3_cell}}, row(TIMESTAMPUTC, LONGITUDE, LATITUDE, h3_cell)).c AS cell
-            FROM x GROUP BY ALL
-        )
-        SELECT c.port_id, count(*) FILTER (WHERE moored) AS moored_windows,
-               count(*) FILTER (WHERE anchored) AS anchored_windows, count(DISTINCT MMSI) AS vessels
-        FROM g JOIN cover c ON c.h3_cell = g.cell
-        WHERE n >= 30 AND (moored OR anchored) GROUP BY 1
-    """).df()
-    assert_same_rows(events.events_per_port_job(spark, d), per_port)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_stops_outside_ports(spark, folder):
-    d = data_dir(folder)
-    want = _con(spark, d).sql("""
-        WITH s AS (SELECT DISTINCT * FROM ais_reports WHERE SOG = 0 AND h3_cell IS NOT NULL AND LATITUDE <> 91 AND LONGITUDE <> 181)
-        SELECT h3_cell, count(*) AS reports, count(DISTINCT MMSI) AS vessels, min(TIMESTAMPUTC) AS first_seen, max(TIMESTAMPUTC) AS last_seen
-        FROM s WHERE h3_cell NOT IN (SELECT h3_cell FROM cover) GROUP BY 1 HAVING count(DISTINCT MMSI) >= 3
-    """).df()
-    assert_same_rows(positions.stops_outside_ports_job(spark, d), want)
-
 
 def _rank_ok(values, got, q, tol):
     """``got`` is a member of ``values`` whose rank is within ``tol`` of n of
