@@ -29,3 +29,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     if rows <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+_STORED: dict = {}
+
+
+def _stamps(df: DataFrame) -> tuple:
+    """(path, modification time) of each input file of ``df``."""
+    sc = df.sparkSession.sparkContext
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        out.append((f, fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
+def stored_once(source: DataFrame, name: str, build) -> tuple[DataFrame, bool]:
+    """A derived table built from ``source`` (``build()``), materialized and
+    size-checked once per application and reused while ``source``'s plan
+    and input files are unchanged: ``(table, broadcast_marked)``."""
+    key = (source.sparkSession.sparkContext.applicationId, name, source.semanticHash(), _stamps(source))
+    if key not in _STORED:
+        _STORED[key] = broadcast_if_small(materialize(build()))
+    return _STORED[key]

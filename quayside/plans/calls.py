@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions import time as tm
 from quayside.functions.labels import ship_type_label
 from quayside.operators.cover import cover_polygons
-from quayside.operators.sizing import broadcast_if_small, materialize
+from quayside.operators.sizing import stored_once
 from quayside.session import scratch_dir
 from quayside.sources import csv as csv_io
 from quayside.sources.tables import Tables
@@ -35,9 +35,9 @@ CALL_COLUMNS = [
 
 
 def port_cover(polygons: DataFrame, resolution: int = 11) -> DataFrame:
-    """Materialized (port_id, h3_cell) cover, broadcast when small enough."""
-    cover = materialize(cover_polygons(polygons, resolution))
-    cover, _ = broadcast_if_small(cover)
+    """The (port_id, h3_cell) cover, materialized once per application for
+    an unchanged polygon table and broadcast when small enough."""
+    cover, _ = stored_once(polygons, f"cover{resolution}", lambda: cover_polygons(polygons, resolution))
     return cover
 
 
