@@ -105,15 +105,60 @@ def polygons_intersect(edges_a: Column, verts_a: Column, edges_b: Column, verts_
     return edge_hit | a_in_b | b_in_a
 
 
+def _tiled_pieces(polygons: DataFrame, id_col: str, tile: float) -> DataFrame:
+    """``(_pid, _tr, _tc, e)``: every boundary edge cut into pieces no
+    longer than ``tile`` and placed on the tiles its box touches."""
+    pieces = split_segments(boundary_segments(polygons, id_col), tile)
+    box = F.struct(
+        F.least("x1", "x2").alias("xmin"), F.least("y1", "y2").alias("ymin"),
+        F.greatest("x1", "x2").alias("xmax"), F.greatest("y1", "y2").alias("ymax"),
+    )
+    return explode_box_tiles(pieces, box, tile).select(
+        "_pid", "_tr", "_tc", F.struct("x1", "y1", "x2", "y2").alias("e")
+    )
+
+
+def _points_inside(points: DataFrame, polygons: DataFrame, id_col: str, band: float) -> DataFrame:
+    """``(_key, _pid)`` for points ``(_key, _pid, _x, _y)`` (``_pid`` the
+    polygon to test against) lying inside that polygon by the even-odd rule.
+    The polygon's edges are cut to ``band`` and placed on horizontal bands;
+    a point meets only the edges of its band and counts ray crossings."""
+    pieces = split_segments(boundary_segments(polygons, id_col), band)
+    rows = _tile_range(F.least("y1", "y2"), F.greatest("y1", "y2"), _Y0, band)
+    edges = pieces.where(F.col("y1") != F.col("y2")).select("_pid", "x1", "y1", "x2", "y2", F.explode(rows).alias("_band"))
+    pts = points.withColumn("_band", F.floor((F.col("_y") - F.lit(_Y0)) / F.lit(band)).cast("long"))
+    e = F.struct("x1", "y1", "x2", "y2")
+    hits = pts.join(edges, ["_pid", "_band"]).where(geo.crosses_ray(e, F.col("_x"), F.col("_y")))
+    return hits.groupBy("_key", "_pid").agg(F.count("*").alias("_n")).where(F.col("_n") % 2 == 1).select("_key", "_pid")
+
+
+# Largest polygon (in edges) whose whole edge list may ride on candidate-pair
+# rows, and largest edge total of a side for that; beyond either, edges are
+# joined piece by piece on tiles instead.
+IN_ROW_MAX_POLYGON_EDGES = 20_000
+IN_ROW_MAX_TOTAL_EDGES = 2_000_000
+
+
 def intersecting_pairs(
     left: DataFrame,
     left_id: str,
     right: DataFrame,
     right_id: str,
     tile: float = 1.0,
+    edge_tile: float = 0.05,
+    in_row_max_polygon_edges: int = IN_ROW_MAX_POLYGON_EDGES,
+    in_row_max_total_edges: int = IN_ROW_MAX_TOTAL_EDGES,
 ) -> DataFrame:
     """Pairs ``(left_id, right_id)`` of polygons sharing at least one point
-    (touching included). Candidates come from overlapping bounding-box tiles."""
+    (touching included, holes excluded): an edge of one meets an edge of the
+    other, or a part of one lies inside the other (tested by the part's first
+    vertex). Candidates come from overlapping bounding boxes.
+
+    A size check picks the plan. Small polygons: each candidate pair carries
+    both edge lists and is tested in one row. Large outlines (a continent):
+    edges are cut into short pieces joined on a fine tile, and inside tests
+    join points to the edges of their horizontal band, so no outline is
+    copied onto candidate rows."""
     lp = polygon_table(left, left_id)
     rp = polygon_table(right, right_id)
     lt = explode_box_tiles(lp.select("_pid", "_box"), F.col("_box"), tile).select(F.col("_pid").alias("_l"), F.col("_box").alias("_lb"), "_tr", "_tc")
@@ -125,14 +170,42 @@ def intersecting_pairs(
         & (F.col("_rb.ymin") <= F.col("_lb.ymax"))
     )
     cand = lt.join(rt, ["_tr", "_tc"]).where(boxes_meet).select("_l", "_r").distinct()
-    le = lp.select(F.col("_pid").alias("_l"), F.col("_edges").alias("_le"), F.col("_verts").alias("_lv"))
-    re_ = rp.select(F.col("_pid").alias("_r"), F.col("_edges").alias("_re"), F.col("_verts").alias("_rv"))
-    hit = cand.join(le, "_l").join(re_, "_r").where(
-        polygons_intersect(F.col("_le"), F.col("_lv"), F.col("_re"), F.col("_rv"))
-    )
+    sizes = [
+        side.select(F.size("_edges").alias("n")).agg(F.max("n"), F.sum("n")).first()
+        for side in (lp, rp)
+    ]
+    small = all((mx or 0) <= in_row_max_polygon_edges and (tot or 0) <= in_row_max_total_edges for mx, tot in sizes)
+    if small:
+        le = lp.select(F.col("_pid").alias("_l"), F.col("_edges").alias("_le"), F.col("_verts").alias("_lv"))
+        re_ = rp.select(F.col("_pid").alias("_r"), F.col("_edges").alias("_re"), F.col("_verts").alias("_rv"))
+        hit = cand.join(le, "_l").join(re_, "_r").where(
+            polygons_intersect(F.col("_le"), F.col("_lv"), F.col("_re"), F.col("_rv"))
+        ).select("_l", "_r")
+    else:
+        hit = _pairs_by_pieces(left, left_id, right, right_id, lp, rp, cand, edge_tile)
     return hit.select(F.col("_l").alias(left_id), F.col("_r").alias(right_id))
 
 
+def _pairs_by_pieces(left, left_id, right, right_id, lp, rp, cand, edge_tile) -> DataFrame:
+    le = _tiled_pieces(left, left_id, edge_tile).select(F.col("_pid").alias("_l"), "_tr", "_tc", F.col("e").alias("a"))
+    re_ = _tiled_pieces(right, right_id, edge_tile).select(F.col("_pid").alias("_r"), "_tr", "_tc", F.col("e").alias("b"))
+    crossing = le.join(re_, ["_tr", "_tc"]).where(geo.segments_intersect(F.col("a"), F.col("b"))).select("_l", "_r").distinct()
+
+    rest = cand.join(crossing, ["_l", "_r"], "left_anti")
+    l_pts = lp.select(F.col("_pid").alias("_l"), F.explode("_verts").alias("v")).join(rest, "_l")
+    l_in_r = _points_inside(
+        l_pts.select(F.struct("_l", "_r").alias("_key"), F.col("_r").alias("_pid"), F.col("v.x").alias("_x"), F.col("v.y").alias("_y")),
+        right, right_id, edge_tile,
+    )
+    r_pts = rp.select(F.col("_pid").alias("_r"), F.explode("_verts").alias("v")).join(rest, "_r")
+    r_in_l = _points_inside(
+        r_pts.select(F.struct("_l", "_r").alias("_key"), F.col("_l").alias("_pid"), F.col("v.x").alias("_x"), F.col("v.y").alias("_y")),
+        left, left_id, edge_tile,
+    )
+    inside = l_in_r.unionByName(r_in_l).select("_key._l", "_key._r")
+    return crossing.unionByName(inside).distinct()
+
+
 def boundary_segments(polygons: DataFrame, id_col: str, geometry_col: str = "geometry") -> DataFrame:
     """One row per boundary edge of every ring: ``(_pid, x1, y1, x2, y2)``."""
     return polygons.select(

@@ -217,3 +217,14 @@ def test_place_pairs_match_brute_force(spark):
                 assert key in got_keys
             elif dist[i, j] > 15100:
                 assert key not in got_keys
+
+
+def test_piecewise_pair_plan_matches_in_row_plan(spark):
+    from quayside.operators.spatial import intersecting_pairs
+
+    d = data_dir("odd")
+    t = Tables(spark, d)
+    for right, rid in ((t.port_polygons, "id"), (t.countries, "adm0_a3")):
+        in_row = intersecting_pairs(t.port_polygons, "id", right.withColumnRenamed(rid, "other"), "other")
+        pieces = intersecting_pairs(t.port_polygons, "id", right.withColumnRenamed(rid, "other"), "other", in_row_max_total_edges=0)
+        assert {tuple(r) for r in in_row.collect()} == {tuple(r) for r in pieces.collect()}
