@@ -140,6 +140,21 @@ def monthly_calls_per_country(calls: DataFrame, polygons: DataFrame) -> DataFram
     )
 
 
+def vessel_port_sequences(calls: DataFrame) -> DataFrame:
+    """Per vessel and calendar month of call: the ports called at in time
+    order, the number of calls and the first and last call time."""
+    return (
+        calls.groupBy("MMSI", tm.month_start("TIMESTAMPUTC_PORTCALL").alias("month"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("TIMESTAMPUTC_PORTCALL", "port_id"))).alias("_c"),
+            F.count("*").alias("calls"),
+            F.min("TIMESTAMPUTC_PORTCALL").alias("first_call"),
+            F.max("TIMESTAMPUTC_PORTCALL").alias("last_call"),
+        )
+        .select("MMSI", "month", F.transform("_c", lambda c: c.getField("port_id")).alias("ports"), "calls", "first_call", "last_call")
+    )
+
+
 def ship_type_counts(calls: DataFrame, port_id: int | None = 16, min_count: int = 500) -> DataFrame:
     """Calls per ship-type code at a port, codes 1..99 with at least
     ``min_count`` calls (the cut applies per code, before labelling)."""
@@ -200,3 +215,9 @@ def monthly_calls_per_country_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def ship_type_mix_from_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ship_type_counts(_calls_from_tables(spark, tables_dir), port_id=16)
+
+
+def vessel_port_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly port sequences from the port calls of the reports, each
+    vessel's first call included."""
+    return vessel_port_sequences(_calls_from_tables(spark, tables_dir, keep_first=True))
