@@ -81,7 +81,7 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
     columns = columns or list(expected.columns)
-    got = rows(spark_df.toPandas(), columns)
+    got = rows(spark_df.select(*columns).toPandas(), columns)
     want = rows(expected, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
