@@ -10,7 +10,7 @@ before it gives out a pair.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -58,31 +58,55 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
     return of(text)
 
 
+def segments(max_distance: int) -> list[tuple[int, int]]:
+    """First bit and end of each segment. ``max_distance`` differing bits leave
+    one of them with at most one."""
+    count = max_distance // 2 + 1
+    edges = [BITS * i // count for i in range(count + 1)]
+    return list(pairwise(edges))
+
+
+def bit_mask(low: int, high: int, without: int | None = None) -> Column:
+    """The bits from ``low`` to ``high - 1``, as a signed long."""
+    mask = (1 << high) - (1 << low) - (0 if without is None else 1 << without)
+    return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long")
+
+
 def index_keys(bits: Column, max_distance: int = MAX_DISTANCE) -> Column:
-    """One key for each segment and each bit left out of it. With ``s``
-    segments, ``max_distance`` differing bits leave one segment with at most
-    ``max_distance // s``, which is 1 for the ``s`` used here."""
-    segments = max_distance // 2 + 1
-    edges = [BITS * i // segments for i in range(segments + 1)]
-    keys = []
-    for low, high in zip(edges, edges[1:]):
-        for bit in range(low, high):
-            mask = ((1 << high) - (1 << low)) & ~(1 << bit)
-            signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), bits.bitwiseAND(F.lit(signed)).alias("rest")))
-    return F.array(*keys)
+    """For each segment and each bit left out of it, that bit's number and the
+    rest of the segment."""
+    return F.array(
+        *[
+            F.struct(F.lit(bit).cast("byte").alias("bit"), bits.bitwiseAND(bit_mask(low, high, bit)).alias("rest"))
+            for low, high in segments(max_distance)
+            for bit in range(low, high)
+        ]
+    )
+
+
+def first_shared(differing: Column, bit: Column, max_distance: int) -> Column:
+    """Whether ``bit`` marks the first of the index keys that two fingerprints
+    share, given where they differ. So each pair is given out once."""
+    chosen, earlier = F.lit(False), F.lit(True)
+    for low, high in segments(max_distance):
+        here = differing.bitwiseAND(bit_mask(low, high))
+        chosen = chosen | (earlier & (bit >= low) & (bit < high) & ((here != 0) | (bit == low)))
+        earlier = earlier & (F.bit_count(here) > 1)
+    return chosen
 
 
 def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``(a, b)`` of ids whose fingerprints differ in 1 to
-    ``max_distance`` bits. ``prints`` has one row ``(bits, id)`` per
+    ``max_distance`` bits, each once. ``prints`` has one row ``(bits, id)`` per
     fingerprint."""
     keyed = prints.select("bits", "id", F.explode(index_keys(F.col("bits"), max_distance)).alias("key"))
     one = keyed.select(F.col("key.bit").alias("bit"), F.col("key.rest").alias("rest"), "bits", "id")
-    other = one.withColumnsRenamed({"bits": "bits2", "id": "id2"})
-    near = (F.col("bits") < F.col("bits2")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= max_distance)
-    pairs = one.join(other, (one["bit"] == other["bit"]) & (one["rest"] == other["rest"]) & near)
-    return pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+    other = one.toDF("bit2", "rest2", "bits2", "id2")
+    differing = F.col("bits").bitwiseXOR(F.col("bits2"))
+    near = (F.col("bits") < F.col("bits2")) & (F.bit_count(differing) <= max_distance)
+    same_key = (F.col("bit") == F.col("bit2")) & (F.col("rest") == F.col("rest2"))
+    pairs = one.join(other, same_key & near & first_shared(differing, F.col("bit"), max_distance))
+    return pairs.select(F.col("id").alias("a"), F.col("id2").alias("b"))
 
 
 def duplicate_groups(
