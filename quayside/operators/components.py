@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rank = lambda c, n=number: F.struct(F.xxhash64(c, F.lit(n)).alias("rank"), F.col(c).alias("id"))
         both = left.union(left.select("b", "a"))
         first = both.groupBy("a").agg(F.min(rank("b")).alias("first"))
-        near = materialize(first.select(F.col("a").alias("old"), F.least(rank("a"), "first")["id"].alias("via")))
+        near = first.select(F.col("a").alias("old"), F.least(rank("a"), "first")["id"].alias("via"))
         further = near.select(F.col("old").alias("via"), F.col("via").alias("new"))
         joined = materialize(near.join(further, "via").select("old", "new"))
         result = result.join(joined, F.col("group") == F.col("old"), "left").select(
@@ -41,6 +41,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         b = joined.select(F.col("old").alias("b"), F.col("new").alias("b2"))
         drawn = left.join(a, "a").join(b, "b").where("a2 <> b2")
         left = materialize(drawn.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct())
-    result = materialize(result)
     smallest = result.groupBy("group").agg(F.min("node").alias("component"))
     return result.join(smallest, "group").select("node", "component")
