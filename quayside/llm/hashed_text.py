@@ -34,7 +34,7 @@ REMEMBERED_WORDS = 500_000
 LEAST_DOCUMENTS = 3
 
 # Documents used for fitting, at most; labelled rows beyond it are not needed.
-MAX_TRAINING_ROWS = 6_000
+MAX_TRAINING_ROWS = 10_000
 
 
 def word_buckets(word: bytes) -> list[int]:
@@ -87,24 +87,31 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def _descend(rows, cols, vals, y, n_cols: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by full-batch gradient steps with per-weight rates."""
-    w, b, n = np.zeros(n_cols), 0.0, len(y)
-    m, v, mb, vb = np.zeros(n_cols), np.zeros(n_cols), 0.0, 0.0
-    for t in range(1, steps + 1):
-        z = np.bincount(rows, vals * w[cols], n) + b
-        err = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
-        g = np.bincount(cols, vals * err[rows], n_cols) + penalty * w
-        gb = err.sum()
-        m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        mb, vb = 0.9 * mb + 0.1 * gb, 0.99 * vb + 0.01 * gb * gb
-        a, c = 1 - 0.9**t, 1 - 0.99**t
-        w = w - 0.1 * (m / a) / (np.sqrt(v / c) + 1e-6)
-        b = b - 0.1 * (mb / a) / (np.sqrt(vb / c) + 1e-6)
+def _descend(rows, cols, vals, y, n_cols: int, penalty: float, passes: int, batch: int) -> tuple[np.ndarray, float]:
+    """Logistic regression by gradient steps over batches of documents, with a
+    rate of its own for each weight. ``rows`` must be sorted."""
+    w, b = np.zeros(n_cols), 0.0
+    m, v, mb, vb, t = np.zeros(n_cols), np.zeros(n_cols), 0.0, 0.0, 0
+    starts = list(range(0, len(y), batch))
+    edges = np.searchsorted(rows, [*starts, len(y)])
+    for number in range(passes):
+        rate = 0.1 * (1 - number / passes)
+        for start, (i, j) in zip(starts, pairwise(edges)):
+            t += 1
+            own, c, x = rows[i:j] - start, cols[i:j], vals[i:j]
+            n = min(batch, len(y) - start)
+            z = np.bincount(own, x * w[c], n) + b
+            err = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[start : start + n]) / n
+            g, gb = np.bincount(c, x * err[own], n_cols) + penalty * w, err.sum()
+            m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
+            mb, vb = 0.9 * mb + 0.1 * gb, 0.99 * vb + 0.01 * gb * gb
+            a, c2 = 1 - 0.9**t, 1 - 0.99**t
+            w = w - rate * (m / a) / (np.sqrt(v / c2) + 1e-6)
+            b = b - rate * (mb / a) / (np.sqrt(vb / c2) + 1e-6)
     return w, float(b)
 
 
-def fit(vectors: list[tuple[list[int], list[float]]], labels: list[int], steps: int = 250) -> TextModel:
+def fit(vectors: list[tuple[list[int], list[float]]], labels: list[int], passes: int = 80) -> TextModel:
     """Fits and calibrates the model. Every fifth vector is held out for the
     calibration. With a single class in ``labels`` the model is a constant."""
     y = np.asarray(labels, float)
@@ -114,18 +121,18 @@ def fit(vectors: list[tuple[list[int], list[float]]], labels: list[int], steps:
     held = np.arange(len(y)) % 5 == 4
     if not 0 < y[held].sum() < held.sum():
         held[:] = True
-    rows = np.repeat(np.arange(len(y)), [len(c) for c, _ in vectors])
-    cols = np.concatenate([np.asarray(c, int) for c, _ in vectors])
-    vals = np.concatenate([np.asarray(v, float) for _, v in vectors])
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), [len(c) for c, _ in vectors])
+    cols = np.concatenate([np.asarray(c, np.int32) for c, _ in vectors])
+    vals = np.concatenate([np.asarray(v, np.float32) for _, v in vectors])
     used = ~held if (~held).any() else held
     common = np.bincount(cols, minlength=BUCKETS) >= LEAST_DOCUMENTS
     rows, cols, vals = (x[common[cols]] for x in (rows, cols, vals))
     keep = used[rows]
     number = np.cumsum(used) - 1
-    w, b = _descend(number[rows[keep]], cols[keep], vals[keep], y[used], BUCKETS, 1e-6, steps)
+    w, b = _descend(number[rows[keep]], cols[keep], vals[keep], y[used], BUCKETS, 1e-6, passes, 500)
     z = (np.bincount(rows, vals * w[cols], len(y)) + b)[held]
     idx = np.arange(held.sum())
-    slope, shift = _descend(idx, np.zeros(len(idx), int), z / 10, y[held], 1, 1e-3, 400)
+    slope, shift = _descend(idx, np.zeros(len(idx), int), z / 10, y[held], 1, 1e-3, 400, len(idx))
     return TextModel(w * slope[0] / 10, b * slope[0] / 10 + shift)
 
 
@@ -133,7 +140,7 @@ def fit_on(documents: DataFrame, labels: DataFrame, label: Column, max_rows: int
     """Fits ``label`` (a condition on ``labels``) from the documents' texts.
 
     At most ``max_rows`` labelled documents are used, those whose hashed id is
-    smallest; only their feature vectors reach the driver.
+    smallest. One task fits their feature vectors; the driver gets the weights.
     """
     chosen = (
         labels.select("doc_id", label.cast("int").alias("y"))
@@ -148,9 +155,17 @@ def fit_on(documents: DataFrame, labels: DataFrame, label: Column, max_rows: int
             made = [document_vector(t) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "cols": [c for c, _ in made], "vals": [v for _, v in made]})
 
-    schema = "doc_id long, y int, cols array<int>, vals array<float>"
-    got = rows.mapInPandas(vectors, schema).toPandas().sort_values(["doc_id", "y"], kind="stable")
-    return fit(list(zip(got["cols"], got["vals"], strict=True)), got["y"].tolist())
+    def train(batches):
+        got = pd.concat([pd.DataFrame(columns=["doc_id", "y", "cols", "vals"]), *batches])
+        got = got.sort_values(["doc_id", "y"], kind="stable")
+        model = fit(list(zip(got["cols"], got["vals"], strict=True)), got["y"].tolist())
+        yield pd.DataFrame({"weights": [model.weights.astype("<f8").tobytes()], "intercept": [model.intercept]})
+
+    made = rows.mapInPandas(vectors, "doc_id long, y int, cols array<int>, vals array<float>")
+    fitted = made.repartition(1).mapInPandas(train, "weights binary, intercept double").first()
+    if fitted is None:
+        return fit([], [])
+    return TextModel(np.frombuffer(fitted["weights"], "<f8"), fitted["intercept"])
 
 
 def logit_column(model: TextModel, text: Column) -> Column:

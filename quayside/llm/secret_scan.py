@@ -27,6 +27,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Log-odds that a candidate is ordinary before its characters are looked at.
 PRIOR = 10.0
 
+#: Observations that the frequency of single characters counts for.
+BACKOFF = 5.0
+
 #: Documents from which labelled samples are taken, at most.
 SAMPLE_DOCUMENTS = 5_000
 
@@ -56,8 +59,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
 
 def transition_ratios(samples: DataFrame) -> list[float]:
     """For each pair of characters the log of how much likelier the second
-    follows the first in secrets than in ordinary words. Pairs not seen count
-    half in either model, so without samples every ratio is 0."""
+    follows the first in secrets than in ordinary words. What follows a rare
+    character is taken from how often characters occur at all; without samples
+    every ratio is 0."""
     pairs = samples.select(
         "secret",
         F.explode(
@@ -69,12 +73,14 @@ def transition_ratios(samples: DataFrame) -> list[float]:
     )
     seen = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("secret", "pair").count().collect()
     counts = {(r["secret"], r["pair"]): r["count"] for r in seen}
-    ratios = []
-    for a in ALPHABET:
-        rows = {s: [counts.get((s, a + b), 0) + 0.5 for b in ALPHABET] for s in (True, False)}
-        sums = {s: sum(row) for s, row in rows.items()}
-        ratios += [math.log(x / sums[True]) - math.log(y / sums[False]) for x, y in zip(rows[True], rows[False])]
-    return ratios
+    chances = {}
+    for secret in (True, False):
+        single = {b: 0.5 + sum(counts.get((secret, a + b), 0) for a in ALPHABET) for b in ALPHABET}
+        total = sum(single.values())
+        for a in ALPHABET:
+            row = [counts.get((secret, a + b), 0) + BACKOFF * single[b] / total for b in ALPHABET]
+            chances |= {(secret, a + b): n / sum(row) for b, n in zip(ALPHABET, row, strict=True)}
+    return [math.log(chances[True, a + b] / chances[False, a + b]) for a in ALPHABET for b in ALPHABET]
 
 
 def random_kind(ratios: list[float]) -> Kind:
