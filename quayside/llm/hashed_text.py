@@ -28,13 +28,13 @@ BUCKETS = 1 << 17
 MASK = BUCKETS - 1
 REPEATED = 0  # bucket of the "same word again" feature
 SCALE = 30.0  # puts means of rare features in the range of the intercept
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 #: Features found in fewer training documents get no weight.
 LEAST_DOCUMENTS = 3
 
 # Documents used for fitting, at most; labelled rows beyond it are not needed.
-MAX_TRAINING_ROWS = 10_000
+MAX_TRAINING_ROWS = 8_000
 
 
 def word_buckets(word: bytes) -> list[int]:
