@@ -212,7 +212,7 @@ def area(geom) -> Column:
     def part_area(part):
         ring_areas = F.transform(part, lambda r: F.abs(ring_signed_area(close_ring(r))))
         outline = F.coalesce(F.try_element_at(ring_areas, F.lit(1)), F.lit(0.0))
-        holes = F.aggregate(F.slice(ring_areas, 2, 1_000_000), F.lit(0.0), lambda acc, a: acc + a)
+        holes = F.aggregate(F.slice(ring_areas, F.lit(2), F.size(ring_areas)), F.lit(0.0), lambda acc, a: acc + a)
         return outline - holes
 
     return F.aggregate(F.transform(_col(geom).getField("parts"), part_area), F.lit(0.0), lambda acc, a: acc + a)

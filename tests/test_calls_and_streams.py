@@ -97,6 +97,17 @@ def test_stream_ingest_equals_batch_decode_and_restarts_cleanly(spark, folder):
     assert spark.read.parquet(reports).count() == decoded_reports(msgs).count()
 
 
+def test_late_files_and_copies_count_once(spark):
+    msgs = Tables(spark, data_dir("sf0.01")).ais_messages
+    folder, root = tempfile.mkdtemp(prefix="quayside-late-"), tempfile.mkdtemp(prefix="quayside-stream-")
+    first, second = msgs.where("partition < 2"), msgs.where("partition >= 2").unionByName(msgs.where("partition < 2").limit(50))
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/ais_messages.parquet")
+        reports, _ = streams.ingest(spark, folder, root)
+    want = decoded_reports(msgs.dropDuplicates(["partition", "offset"]))
+    assert_same_rows(spark.read.parquet(reports), want.toPandas())
+
+
 def test_stream_aggregates_equal_batch(spark):
     d = data_dir("odd")
     msgs = Tables(spark, d).ais_messages.dropDuplicates(["partition", "offset"])
