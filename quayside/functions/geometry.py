@@ -33,13 +33,6 @@ def vertex(x, y) -> Column:
     return F.struct(_col(x).cast("double").alias("x"), _col(y).cast("double").alias("y"))
 
 
-def point_geometry(x, y) -> Column:
-    return F.struct(
-        F.lit("Point").alias("type"),
-        F.array(F.array(F.array(vertex(x, y)))).alias("parts"),
-    )
-
-
 def all_rings(geom) -> Column:
     """Every ring of every part, in stored order."""
     return F.flatten(_col(geom).getField("parts"))

@@ -32,25 +32,20 @@ def micro_degrees(deg) -> Column:
     return F.round(_col(deg) * F.lit(1e6)).cast("long")
 
 
+def cell_number(lon, lat, resolution: int = 11) -> Column:
+    """The cell id of any coordinates, also of those at the grid's upper edges."""
+    step = F.lit(STEP_MICRODEG[resolution])
+    row = F.floor((micro_degrees(lat) + F.lit(90_000_000)) / step).cast("long")
+    return row * F.lit(COLUMNS[resolution]) + F.floor((micro_degrees(lon) + F.lit(180_000_000)) / step).cast("long")
+
+
 def cell_of(lon, lat, resolution: int = 11) -> Column:
     """Cell id of a position, null when a coordinate is null or outside
     latitude [-90, 90) and longitude [-180, 180)."""
-    step = STEP_MICRODEG[resolution]
     lon_u = micro_degrees(lon) + F.lit(180_000_000)
     lat_u = micro_degrees(lat) + F.lit(90_000_000)
     valid = (lon_u >= 0) & (lon_u < 360_000_000) & (lat_u >= 0) & (lat_u < 180_000_000)
-    cell = F.floor(lat_u / F.lit(step)).cast("long") * F.lit(COLUMNS[resolution]) + F.floor(
-        lon_u / F.lit(step)
-    ).cast("long")
-    return F.when(valid, cell)
-
-
-def cell_row(cell, resolution: int = 11) -> Column:
-    return F.floor(_col(cell) / F.lit(COLUMNS[resolution])).cast("long")
-
-
-def cell_col(cell, resolution: int = 11) -> Column:
-    return F.pmod(_col(cell), F.lit(COLUMNS[resolution])).cast("long")
+    return F.when(valid, cell_number(lon, lat, resolution))
 
 
 def row_centre_lat(row, resolution: int = 11) -> Column:

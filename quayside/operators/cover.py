@@ -66,8 +66,3 @@ def cover_polygons(
         .select(F.col("_pid").alias(out_id), (F.col("_row") * F.lit(cols) + F.col("_c")).alias(out_cell))
     )
     return cells
-
-
-def cells_in_any_polygon(polygons: DataFrame, resolution: int = 11, **kw) -> DataFrame:
-    """Distinct cells whose centre lies inside at least one polygon."""
-    return cover_polygons(polygons, resolution, **kw).select(kw.get("out_cell", "h3_cell")).distinct()

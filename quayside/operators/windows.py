@@ -29,31 +29,6 @@ def nearest_rank(n: Column, q: float) -> Column:
     return F.floor((n - F.lit(1)) * F.lit(q) + F.lit(0.5))
 
 
-def histogram_quantile(hist: Column, q: float) -> Column:
-    """Value at rank :func:`nearest_rank` in a histogram
-    ``array<struct<v, c>>`` (entries may repeat a value); null if empty."""
-    srt = F.array_sort(hist)
-    n = F.aggregate(srt, F.lit(0).cast("long"), lambda acc, e: acc + e.getField("c"))
-    r = nearest_rank(n, q)
-    init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("val"))
-    found = F.aggregate(
-        srt,
-        init,
-        lambda acc, e: F.struct(
-            (acc.getField("cum") + e.getField("c")).alias("cum"),
-            F.when(
-                acc.getField("val").isNull() & (acc.getField("cum") + e.getField("c") > r), e.getField("v")
-            ).otherwise(acc.getField("val")).alias("val"),
-        ),
-    )
-    return F.when(n > 0, found.getField("val"))
-
-
-def iqr(hist: Column) -> Column:
-    """``|Q1 - Q3|`` of a histogram."""
-    return F.abs(histogram_quantile(hist, 0.25) - histogram_quantile(hist, 0.75))
-
-
 def drift_angle(cog: Column, heading: Column, circular: bool = False) -> Column:
     """Drift between course and heading. Linear: ``|abs(COG) - abs(HDG)|``
     (359 against 1 is 358). Circular: the shorter way round, null when a

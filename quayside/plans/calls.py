@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions import grid
 from quayside.functions import time as tm
 from quayside.functions.labels import ship_type_label
 from quayside.operators.cover import cover_polygons
@@ -41,6 +42,21 @@ def port_cover(polygons: DataFrame, resolution: int = 11) -> DataFrame:
     return cover
 
 
+def reports_per_port(reports: DataFrame, cover: DataFrame) -> DataFrame:
+    """Cells, reports and vessels of each port of ``cover`` (``port_id``, and
+    ``cell`` as hexadecimal text). Reports are counted per cell and vessel
+    before they meet the cover; a port without reports has 0 of them."""
+    cells = cover.select("port_id", grid.cell_hex_to_long("cell").alias("h3_cell"))
+    seen = reports.where("h3_cell is not null").groupBy("h3_cell", "MMSI").agg(F.count("*").alias("reports"))
+    found = cells.join(seen, "h3_cell").groupBy("port_id").agg(F.sum("reports").alias("reports"), F.countDistinct("MMSI").alias("vessels"))
+    return (
+        cells.groupBy("port_id")
+        .agg(F.count("*").alias("cells"))
+        .join(found, "port_id", "left")
+        .select("port_id", "cells", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("reports", "vessels")])
+    )
+
+
 def stationary_reports(reports: DataFrame) -> DataFrame:
     """Reports with speed exactly 0 and a cell (pushed into the scan)."""
     return reports.where((F.col("SOG") == 0) & F.col("h3_cell").isNotNull()).select(

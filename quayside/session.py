@@ -31,6 +31,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return spark
 
 
+def local_scratch(master: str) -> str:
+    """A fresh folder on this machine, which only a local session can use."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="quayside-")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
@@ -42,9 +49,7 @@ def scratch_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="quayside-")
+        root = local_scratch(spark.sparkContext.master)
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
