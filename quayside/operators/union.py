@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from quayside.schemas import GEOMETRY
 
 _KEY_DIGITS = 9
-_PARAM_EPS = 1e-12
+# An edge's end this near to another edge, in degrees, lies on it.
+_NEAR = 1e-9
 _SIDE_EPS = 1e-9
 
 
@@ -85,7 +86,10 @@ def _split_params(edges: np.ndarray) -> list[list[float]]:
         u = (qp[..., 0] * di[..., 1] - qp[..., 1] * di[..., 0]) / denom
     lens2 = (d * d).sum(axis=1)
     scale = np.sqrt(np.maximum(lens2[:, None] * lens2[None, :], 1e-300))
-    crossing = (np.abs(denom) > 1e-14 * scale) & (t >= -_PARAM_EPS) & (t <= 1 + _PARAM_EPS) & (u >= -_PARAM_EPS) & (u <= 1 + _PARAM_EPS)
+    near = _NEAR / np.sqrt(np.maximum(lens2, 1e-300))
+    on_i = (t >= -near[:, None]) & (t <= 1 + near[:, None])
+    on_j = (u >= -near[None, :]) & (u <= 1 + near[None, :])
+    crossing = (np.abs(denom) > 1e-14 * scale) & on_i & on_j
     ii, jj = np.nonzero(crossing)
     for i, j in zip(ii, jj):
         if i != j:
@@ -175,7 +179,7 @@ def union_polygons(geometries: list) -> dict | None:
                 break
             cands = [c for c in outgoing.get(end_key, []) if not used[c]]
             if not cands:
-                break
+                raise ValueError(f"the outline of a union does not close at {end_key}")
             if len(cands) > 1:
                 din = pieces[cur][2:4] - pieces[cur][0:2]
                 # Sharpest right turn keeps touching rings apart.

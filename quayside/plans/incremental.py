@@ -6,7 +6,8 @@ The store is a folder with three tables:
 * ``buckets``: per (MMSI, 5-day bucket) the first stop inside a port, one
   folder per version (``v=<n>``);
 * ``calls``: the port calls derived from ``buckets``, one folder per version;
-* ``commits``: one row per committed version with the report days it took in.
+* ``commits``: one row per committed version with the report days it took in
+  and how many reports each had, so a day that has grown is read again.
 
 An update reads version ``n - 1``, merges new first stops into its buckets
 (the earlier stop of a bucket wins, so a late report re-opens its bucket),
@@ -64,8 +65,11 @@ class PortCallStore:
         return c.agg(F.max("version")).first()[0] or 0
 
     def processed_days(self) -> DataFrame | None:
+        """``(day, reports)``: the days taken in and how many reports they had."""
         c = self.commits()
-        return None if c is None else c.select(F.explode("days").alias("day")).distinct()
+        if c is None:
+            return None
+        return c.select(F.explode("days").alias("d")).groupBy("d.day").agg(F.max("d.reports").alias("reports"))
 
     def buckets(self, version: int | None = None) -> DataFrame | None:
         version = self.last_version() if version is None else version
@@ -100,22 +104,25 @@ class PortCallStore:
         kept.select(*CALL_COLUMNS).unionByName(redone.select(*CALL_COLUMNS)).write.mode("overwrite").parquet(
             self._path("calls", version)
         )
-        commit = self.spark.createDataFrame([(version, list(days or []))], "version bigint, days array<date>")
+        commit = self.spark.createDataFrame([(version, list(days or []))], "version bigint, days array<struct<day:date,reports:bigint>>")
         commit.write.mode("append").parquet(self._path("commits"))
 
 
 def update_from_table(store: PortCallStore, reports: DataFrame, cover: DataFrame, max_days: int | None = None) -> bool:
-    """Takes in the report days not processed yet (at most ``max_days``,
-    oldest first). Returns False when there was nothing new."""
-    days = reports.select(tm.utc_day("TIMESTAMPUTC").alias("day")).distinct()
+    """Takes in the report days that are new or have more reports than when
+    they were read (at most ``max_days``, oldest first). Returns False when
+    there was nothing new."""
+    days = reports.groupBy(tm.utc_day("TIMESTAMPUTC").alias("day")).agg(F.count("*").alias("reports"))
     done = store.processed_days()
     if done is not None:
-        days = days.join(done, "day", "left_anti")
+        same = done.select("day", F.col("reports").alias("read"))
+        days = days.join(same, "day", "left").where("read is null or reports > read").select("day", "reports")
     days = days.orderBy("day")
     if max_days is not None:
         days = days.limit(max_days)
     # The day list is metadata (one row per calendar day), not table rows.
-    todo = [r.day for r in days.collect()]
+    found = [(r["day"], r["reports"]) for r in days.collect()]
+    todo = [day for day, _ in found]
     if not todo:
         return False
     lo, hi = min(todo), max(todo)
@@ -125,7 +132,7 @@ def update_from_table(store: PortCallStore, reports: DataFrame, cover: DataFrame
         & (F.col("TIMESTAMPUTC") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz"))
         & day.isin(todo)
     )
-    store.merge(batch, cover, store.last_version() + 1, todo)
+    store.merge(batch, cover, store.last_version() + 1, found)
     return True
 
 

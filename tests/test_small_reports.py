@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows, data_dir
+
 from quayside import session
 from quayside.operators.components import connected_components
+from quayside.operators.union import union_polygons
 from quayside.plans import calls, traffic
+from quayside.plans.incremental import PortCallStore, update_from_table
+from quayside.sources.tables import Tables
 
 
 def test_category_fractions_add_up(spark):
@@ -34,3 +42,34 @@ def test_only_local_sessions_get_a_folder_of_their_own():
     assert session.local_scratch("local[4]")
     with pytest.raises(RuntimeError, match="share"):
         session.local_scratch("spark://host:7077")
+
+
+def test_late_reports_of_read_days_are_taken_in(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.01"))
+    cover = calls.port_cover(t.port_polygons)
+    store = PortCallStore(spark, str(tmp_path / "store"))
+    assert update_from_table(store, t.ais_reports.where("pmod(hash(TIMESTAMPUTC), 3) > 0"), cover)
+    assert update_from_table(store, t.ais_reports, cover)
+    assert not update_from_table(store, t.ais_reports, cover)
+    assert_same_rows(store.calls(), calls.port_calls(t.ais_reports, cover).toPandas())
+
+
+def test_union_of_slanted_neighbours_is_whole():
+    rng = random.Random(3)
+    for _ in range(200):
+        turn, east, north = rng.uniform(0, 3), rng.uniform(-90, 90), rng.uniform(-60, 60)
+        x, want, members = 0.0, 0.0, []
+        for _ in range(3):
+            w, h, y = rng.uniform(0.005, 0.03), rng.uniform(0.005, 0.03), rng.uniform(-0.004, 0.004)
+            corners = [(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)]
+            ring = [
+                {"x": east + a * math.cos(turn) - b * math.sin(turn), "y": north + a * math.sin(turn) + b * math.cos(turn)}
+                for a, b in corners
+            ]
+            members.append({"type": "Polygon", "parts": [[ring]]})
+            x, want = x + w, want + w * h
+        area = 0.0
+        for part in union_polygons(members)["parts"]:
+            for ring in part:
+                area += sum(p["x"] * q["y"] - q["x"] * p["y"] for p, q in zip(ring, ring[1:])) / 2
+        assert abs(abs(area) - want) < 1e-6 * want
