@@ -197,8 +197,6 @@ def test_boundary_samples_walk_the_outline(spark):
 
 
 def test_place_pairs_match_brute_force(spark):
-    from quayside.functions.geodesic import geodesic_distance  # noqa: F401 (used through the job)
-
     d = data_dir("sf0.01")
     got = gazetteer.port_place_pairs_job(spark, d).toPandas()
     samples = gazetteer.port_boundary_samples_job(spark, d).toPandas()
