@@ -15,6 +15,7 @@ from quayside.operators.components import connected_components
 from quayside.operators.union import union_polygons
 from quayside.plans import calls, traffic
 from quayside.plans.incremental import PortCallStore, update_from_table
+from quayside.sources.geojson import read_feature_collection
 from quayside.sources.tables import Tables
 
 
@@ -73,3 +74,14 @@ def test_union_of_slanted_neighbours_is_whole():
             for ring in part:
                 area += sum(p["x"] * q["y"] - q["x"] * p["y"] for p, q in zip(ring, ring[1:])) / 2
         assert abs(abs(area) - want) < 1e-6 * want
+
+
+def test_a_feature_collection_gives_a_row_per_feature(spark, tmp_path):
+    (tmp_path / "ports.geojson").write_text("""{"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"id": 1}, "geometry": {"type": "Point", "coordinates": [4.5, 52]}},
+        {"type": "Feature", "properties": {"id": 2},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}}
+    ]}""")
+    point, polygon = read_feature_collection(spark, str(tmp_path), "id long").orderBy("id").collect()
+    assert point["geometry"]["parts"][0][0][0].asDict() == {"x": 4.5, "y": 52.0}
+    assert (polygon["id"], len(polygon["geometry"]["parts"][0][0])) == (2, 4)
