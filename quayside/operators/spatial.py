@@ -2,11 +2,9 @@
 
 Every join here explodes each side onto the tiles (squares of ``tile``
 degrees) its extent touches, equi-joins on the tile id, keeps each candidate
-pair once, and only then runs the exact test. A polygon's edge array is
-joined to its candidate pairs by id afterwards, so edges are never copied
-per tile. Nearest-neighbour search runs in levels of growing tile size:
-a point whose nearest segment lies within one tile of it is final; the rest
-(few) go on to the next, coarser level.
+pair once, and only then runs the exact test. Nearest-neighbour search runs in
+levels of growing tile size: a point whose nearest segment lies within one
+tile of it is final; the rest (few) go on to the next, coarser level.
 
 Join sides here come from the port and gazetteer tables, which stay small
 as reports grow; no broadcast is forced, adaptive execution broadcasts a
@@ -96,47 +94,35 @@ def points_near_polygons(
     return hit.select(F.col("_key").alias(point_key), F.col("_pid").alias(polygon_id))
 
 
-def polygons_intersect(edges_a: Column, verts_a: Column, edges_b: Column, verts_b: Column) -> Column:
-    """Whether two polygons share a point: some edges meet, or a part of one
-    lies inside the other (tested by the part's first vertex)."""
-    edge_hit = F.exists(edges_a, lambda a: F.exists(edges_b, lambda b: geo.segments_intersect(a, b)))
-    a_in_b = F.exists(verts_a, lambda v: geo.inside_edges(edges_b, v.getField("x"), v.getField("y")))
-    b_in_a = F.exists(verts_b, lambda v: geo.inside_edges(edges_a, v.getField("x"), v.getField("y")))
-    return edge_hit | a_in_b | b_in_a
+# Room for rounding when an edge is placed on tiles, in degrees.
+_PLACING_PAD = 1e-9
 
 
-def _tiled_pieces(polygons: DataFrame, id_col: str, tile: float) -> DataFrame:
-    """``(_pid, _tr, _tc, e)``: every boundary edge cut into pieces no
-    longer than ``tile`` and placed on the tiles its box touches."""
-    pieces = split_segments(boundary_segments(polygons, id_col), tile)
-    box = F.struct(
-        F.least("x1", "x2").alias("xmin"), F.least("y1", "y2").alias("ymin"),
-        F.greatest("x1", "x2").alias("xmax"), F.greatest("y1", "y2").alias("ymax"),
-    )
-    return explode_box_tiles(pieces, box, tile).select(
-        "_pid", "_tr", "_tc", F.struct("x1", "y1", "x2", "y2").alias("e")
+def _box_of(x1: str, y1: str, x2: str, y2: str) -> Column:
+    return F.struct(
+        F.least(x1, x2).alias("xmin"), F.least(y1, y2).alias("ymin"),
+        F.greatest(x1, x2).alias("xmax"), F.greatest(y1, y2).alias("ymax"),
     )
 
 
-def _points_inside(points: DataFrame, polygons: DataFrame, id_col: str, band: float) -> DataFrame:
-    """``(_key, _pid)`` for points ``(_key, _pid, _x, _y)`` (``_pid`` the
-    polygon to test against) lying inside that polygon by the even-odd rule.
-    The polygon's edges are cut to ``band`` and placed on horizontal bands;
-    a point meets only the edges of its band and counts ray crossings."""
-    pieces = split_segments(boundary_segments(polygons, id_col), band)
-    rows = _tile_range(F.least("y1", "y2"), F.greatest("y1", "y2"), _Y0, band)
-    edges = pieces.where(F.col("y1") != F.col("y2")).select("_pid", "x1", "y1", "x2", "y2", F.explode(rows).alias("_band"))
-    pts = points.withColumn("_band", F.floor((F.col("_y") - F.lit(_Y0)) / F.lit(band)).cast("long"))
-    e = F.struct("x1", "y1", "x2", "y2")
-    hits = pts.join(edges, ["_pid", "_band"]).where(geo.crosses_ray(e, F.col("_x"), F.col("_y")))
-    return hits.groupBy("_key", "_pid").agg(F.count("*").alias("_n")).where(F.col("_n") % 2 == 1).select("_key", "_pid")
+def _edges_on_tiles(polygons: DataFrame, id_col: str, tile: float) -> DataFrame:
+    """``(_pid, e, _tr, _tc)``: every boundary edge, uncut, on each tile it
+    passes. Pieces no longer than ``tile`` only tell which tiles those are."""
+    edges = boundary_segments(polygons, id_col).where(F.col("x1").isNotNull())
+    pieces = split_segments(edges.withColumn("e", F.struct("x1", "y1", "x2", "y2")), tile)
+    return explode_box_tiles(pieces, _box_of("x1", "y1", "x2", "y2"), tile, pad=_PLACING_PAD).select("_pid", "e", "_tr", "_tc")
 
 
-# Largest polygon (in edges) whose whole edge list may ride on candidate-pair
-# rows, and largest edge total of a side for that; beyond either, edges are
-# joined piece by piece on tiles instead.
-IN_ROW_MAX_POLYGON_EDGES = 20_000
-IN_ROW_MAX_TOTAL_EDGES = 2_000_000
+def _corners_inside(corners: DataFrame, polygons: DataFrame, id_col: str, band: float) -> DataFrame:
+    """The rows ``(_l, _r)`` of ``corners (_l, _r, _pid, v)`` whose point ``v``
+    lies inside polygon ``_pid`` by the even-odd rule. A point meets only the
+    edges that pass its horizontal band, and its ray crossings are counted."""
+    bands = _tile_range(F.least("y1", "y2"), F.greatest("y1", "y2"), _Y0, band)
+    edges = boundary_segments(polygons, id_col).where(F.col("y1") != F.col("y2"))
+    edges = edges.select("_pid", F.struct("x1", "y1", "x2", "y2").alias("e"), F.explode(bands).alias("_band"))
+    points = corners.withColumn("_band", F.floor((F.col("v.y") - F.lit(_Y0)) / F.lit(band)).cast("long"))
+    crossed = points.join(edges, ["_pid", "_band"]).where(geo.crosses_ray(F.col("e"), F.col("v.x"), F.col("v.y")))
+    return crossed.groupBy("_l", "_r", "v").agg((F.count("*") % 2).alias("odd")).where("odd = 1").select("_l", "_r")
 
 
 def intersecting_pairs(
@@ -145,65 +131,48 @@ def intersecting_pairs(
     right: DataFrame,
     right_id: str,
     tile: float = 1.0,
-    edge_tile: float = 0.05,
-    in_row_max_polygon_edges: int = IN_ROW_MAX_POLYGON_EDGES,
-    in_row_max_total_edges: int = IN_ROW_MAX_TOTAL_EDGES,
+    edge_tile: float = 0.1,
 ) -> DataFrame:
     """Pairs ``(left_id, right_id)`` of polygons sharing at least one point
     (touching included, holes excluded): an edge of one meets an edge of the
     other, or a part of one lies inside the other (tested by the part's first
-    vertex). Candidates come from overlapping bounding boxes.
-
-    A size check picks the plan. Small polygons: each candidate pair carries
-    both edge lists and is tested in one row. Large outlines (a continent):
-    edges are cut into short pieces joined on a fine tile, and inside tests
-    join points to the edges of their horizontal band, so no outline is
-    copied onto candidate rows."""
-    lp = polygon_table(left, left_id)
-    rp = polygon_table(right, right_id)
-    lt = explode_box_tiles(lp.select("_pid", "_box"), F.col("_box"), tile).select(F.col("_pid").alias("_l"), F.col("_box").alias("_lb"), "_tr", "_tc")
-    rt = explode_box_tiles(rp.select("_pid", "_box"), F.col("_box"), tile).select(F.col("_pid").alias("_r"), F.col("_box").alias("_rb"), "_tr", "_tc")
+    vertex).
+
+    Rows that share an id are polygons of their own; the id pairs if any does.
+
+    Edges meet on the fine tiles they pass. Inside tests are made for polygons
+    whose boxes overlap, against the edges at the point's height. So no row or
+    task holds a whole outline, however detailed it is."""
+
+    def shapes(polygons: DataFrame, id_col: str) -> DataFrame:
+        key = F.struct(F.col(id_col).alias("id"), F.xxhash64("geometry").alias("shape"))
+        return polygons.select(key.alias("key"), "geometry").dropDuplicates(["key"])
+
+    left, right = shapes(left, left_id), shapes(right, right_id)
+    one = _edges_on_tiles(left, "key", edge_tile).select(F.col("_pid").alias("_l"), F.col("e").alias("a"), "_tr", "_tc")
+    other = _edges_on_tiles(right, "key", edge_tile).select(F.col("_pid").alias("_r"), F.col("e").alias("b"), "_tr", "_tc")
+    meeting = one.join(other, ["_tr", "_tc"]).where(geo.segments_intersect(F.col("a"), F.col("b"))).select("_l", "_r")
+
+    lp, rp = polygon_table(left, "key"), polygon_table(right, "key")
+
+    def on_tiles(polys: DataFrame, name: str) -> DataFrame:
+        spread = explode_box_tiles(polys.select("_pid", "_box", "_verts"), F.col("_box"), tile)
+        return spread.select(F.col("_pid").alias(name), F.col("_box").alias(f"{name}b"), F.col("_verts").alias(f"{name}v"), "_tr", "_tc")
+
     boxes_meet = (
         (F.col("_lb.xmin") <= F.col("_rb.xmax"))
         & (F.col("_rb.xmin") <= F.col("_lb.xmax"))
         & (F.col("_lb.ymin") <= F.col("_rb.ymax"))
         & (F.col("_rb.ymin") <= F.col("_lb.ymax"))
     )
-    cand = lt.join(rt, ["_tr", "_tc"]).where(boxes_meet).select("_l", "_r").distinct()
-    sizes = [
-        side.select(F.size("_edges").alias("n")).agg(F.max("n"), F.sum("n")).first()
-        for side in (lp, rp)
-    ]
-    small = all((mx or 0) <= in_row_max_polygon_edges and (tot or 0) <= in_row_max_total_edges for mx, tot in sizes)
-    if small:
-        le = lp.select(F.col("_pid").alias("_l"), F.col("_edges").alias("_le"), F.col("_verts").alias("_lv"))
-        re_ = rp.select(F.col("_pid").alias("_r"), F.col("_edges").alias("_re"), F.col("_verts").alias("_rv"))
-        hit = cand.join(le, "_l").join(re_, "_r").where(
-            polygons_intersect(F.col("_le"), F.col("_lv"), F.col("_re"), F.col("_rv"))
-        ).select("_l", "_r")
-    else:
-        hit = _pairs_by_pieces(left, left_id, right, right_id, lp, rp, cand, edge_tile)
-    return hit.select(F.col("_l").alias(left_id), F.col("_r").alias(right_id))
-
-
-def _pairs_by_pieces(left, left_id, right, right_id, lp, rp, cand, edge_tile) -> DataFrame:
-    le = _tiled_pieces(left, left_id, edge_tile).select(F.col("_pid").alias("_l"), "_tr", "_tc", F.col("e").alias("a"))
-    re_ = _tiled_pieces(right, right_id, edge_tile).select(F.col("_pid").alias("_r"), "_tr", "_tc", F.col("e").alias("b"))
-    crossing = le.join(re_, ["_tr", "_tc"]).where(geo.segments_intersect(F.col("a"), F.col("b"))).select("_l", "_r").distinct()
-
-    rest = cand.join(crossing, ["_l", "_r"], "left_anti")
-    l_pts = lp.select(F.col("_pid").alias("_l"), F.explode("_verts").alias("v")).join(rest, "_l")
-    l_in_r = _points_inside(
-        l_pts.select(F.struct("_l", "_r").alias("_key"), F.col("_r").alias("_pid"), F.col("v.x").alias("_x"), F.col("v.y").alias("_y")),
-        right, right_id, edge_tile,
-    )
-    r_pts = rp.select(F.col("_pid").alias("_r"), F.explode("_verts").alias("v")).join(rest, "_r")
-    r_in_l = _points_inside(
-        r_pts.select(F.struct("_l", "_r").alias("_key"), F.col("_l").alias("_pid"), F.col("v.x").alias("_x"), F.col("v.y").alias("_y")),
-        left, left_id, edge_tile,
+    near = on_tiles(lp, "_l").join(on_tiles(rp, "_r"), ["_tr", "_tc"]).where(boxes_meet).dropDuplicates(["_l", "_r"])
+    left_corners = near.select("_l", "_r", F.col("_r").alias("_pid"), F.explode("_lv").alias("v"))
+    right_corners = near.select("_l", "_r", F.col("_l").alias("_pid"), F.explode("_rv").alias("v"))
+    hit = (
+        meeting.unionByName(_corners_inside(left_corners, right, "key", edge_tile))
+        .unionByName(_corners_inside(right_corners, left, "key", edge_tile))
     )
-    inside = l_in_r.unionByName(r_in_l).select("_key._l", "_key._r")
-    return crossing.unionByName(inside).distinct()
+    return hit.select(F.col("_l.id").alias("_left"), F.col("_r.id").alias("_right")).distinct().toDF(left_id, right_id)
 
 
 def boundary_segments(polygons: DataFrame, id_col: str, geometry_col: str = "geometry") -> DataFrame:
@@ -233,8 +202,24 @@ def split_segments(segs: DataFrame, max_len: float) -> DataFrame:
     )
 
 
-# Tile sizes of the nearest-boundary levels; the last covers the whole plane.
-NEAREST_LEVELS = (0.1, 2.0, 360.0)
+# Tile sizes of the nearest-boundary levels. Points with no boundary within the
+# last one search the tiles that can hold their nearest.
+NEAREST_LEVELS = (0.1, 2.0)
+
+
+def _tiles_in_reach(points: DataFrame, tiles: DataFrame, tile: float) -> DataFrame:
+    """``points (_key, _x, _y)`` once per tile that can hold their nearest
+    segment: those nearer than the far corner of the tile whose far corner is
+    nearest. ``tiles (_tr, _tc)`` has one row per tile with a segment, at most
+    as many as the world has tiles, so it may be broadcast."""
+    x0, y0 = F.col("_tc") * F.lit(tile) + F.lit(_X0), F.col("_tr") * F.lit(tile) + F.lit(_Y0)
+    beside_x = F.greatest(x0 - F.col("_x"), F.col("_x") - x0 - F.lit(tile), F.lit(0.0))
+    beside_y = F.greatest(y0 - F.col("_y"), F.col("_y") - y0 - F.lit(tile), F.lit(0.0))
+    far_x = F.greatest(F.abs(F.col("_x") - x0), F.abs(F.col("_x") - x0 - F.lit(tile)))
+    far_y = F.greatest(F.abs(F.col("_y") - y0), F.abs(F.col("_y") - y0 - F.lit(tile)))
+    tiles = F.broadcast(tiles)
+    reach = points.join(tiles, F.col("_x").isNotNull()).groupBy("_key", "_x", "_y").agg(F.min(F.hypot(far_x, far_y)).alias("_reach"))
+    return reach.join(tiles, F.hypot(beside_x, beside_y) <= F.col("_reach") + F.lit(_PLACING_PAD)).drop("_reach")
 
 
 def nearest_boundary_point(
@@ -250,45 +235,40 @@ def nearest_boundary_point(
     distance (ties by smaller x, then y): ``(point_key, snap_x, snap_y,
     snap_dist)``. Points without any boundary are absent."""
     segs = boundary_segments(polygons, polygon_id).where(F.col("x1").isNotNull())
-    pts = points.select(F.col(point_key).alias("_key"), x.alias("_x"), y.alias("_y")).where(
-        F.col("_x").isNotNull() & F.col("_y").isNotNull()
-    )
-    results = []
-    pending = pts
-    for i, tile in enumerate(levels):
-        last = i == len(levels) - 1
-        box = F.struct(
-            F.least("x1", "x2").alias("xmin"),
-            F.least("y1", "y2").alias("ymin"),
-            F.greatest("x1", "x2").alias("xmax"),
-            F.greatest("y1", "y2").alias("ymax"),
-        )
-        seg_tiles = explode_box_tiles(split_segments(segs, tile), box, tile).select("_tr", "_tc", "x1", "y1", "x2", "y2")
-        near = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
-        p = point_tile(pending, F.col("_x"), F.col("_y"), tile).select(
-            "_key", "_x", "_y", F.explode(near).alias("_n"), "_tr", "_tc"
-        ).select(
-            "_key", "_x", "_y", (F.col("_tr") + F.col("_n.dr")).alias("_tr"), (F.col("_tc") + F.col("_n.dc")).alias("_tc")
-        )
-        j = p.join(seg_tiles, ["_tr", "_tc"])
+
+    def on_tiles(tile: float) -> DataFrame:
+        return explode_box_tiles(split_segments(segs, tile), _box_of("x1", "y1", "x2", "y2"), tile, pad=_PLACING_PAD)
+
+    def nearest(candidates: DataFrame) -> DataFrame:
         t = geo.segment_param(F.col("_x"), F.col("_y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
         qx = F.col("x1") + t * (F.col("x2") - F.col("x1"))
         qy = F.col("y1") + t * (F.col("y2") - F.col("y1"))
-        best = j.groupBy("_key").agg(
-            F.min(F.struct(F.hypot(F.col("_x") - qx, F.col("_y") - qy).alias("d"), qx.alias("x"), qy.alias("y"))).alias("b")
-        )
+        found = F.struct(F.hypot(F.col("_x") - qx, F.col("_y") - qy).alias("d"), qx.alias("x"), qy.alias("y"))
         # Each level's answers feed both the result and the next level's
         # pending points: store them once, which also keeps plans short.
-        best = materialize(best)
-        done = best if last else best.where(F.col("b.d") <= F.lit(tile))
-        results.append(done.select("_key", F.col("b.x").alias("snap_x"), F.col("b.y").alias("snap_y"), F.col("b.d").alias("snap_dist")))
-        if last:
-            break
+        return materialize(candidates.groupBy("_key").agg(F.min(found).alias("b")))
+
+    pending = points.select(F.col(point_key).alias("_key"), x.alias("_x"), y.alias("_y")).where(
+        F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    )
+    around = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
+    results = []
+    for tile in levels:
+        p = point_tile(pending, F.col("_x"), F.col("_y"), tile).select("*", F.explode(around).alias("_n")).select(
+            "_key", "_x", "_y", (F.col("_tr") + F.col("_n.dr")).alias("_tr"), (F.col("_tc") + F.col("_n.dc")).alias("_tc")
+        )
+        done = nearest(p.join(on_tiles(tile), ["_tr", "_tc"])).where(F.col("b.d") <= F.lit(tile))
+        results.append(done)
         pending = pending.join(done.select("_key"), "_key", "left_anti")
+    pending = materialize(pending)
+    if not pending.isEmpty():
+        tile = levels[-1]
+        occupied = materialize(on_tiles(tile).select("_tr", "_tc").distinct())
+        results.append(nearest(_tiles_in_reach(pending, occupied, tile).join(on_tiles(tile), ["_tr", "_tc"])))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.withColumnRenamed("_key", point_key)
+    return out.select(F.col("_key").alias(point_key), F.col("b.x").alias("snap_x"), F.col("b.y").alias("snap_y"), F.col("b.d").alias("snap_dist"))
 
 
 def within_metres_pairs(

@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quayside.operators.cover import cover_polygons
+from quayside.operators.spatial import intersecting_pairs, nearest_boundary_point
 from quayside.plans import gazetteer, port_table
+from quayside.schemas import GEOMETRY
 from quayside.sources.tables import Tables
 
 
@@ -217,12 +220,34 @@ def test_place_pairs_match_brute_force(spark):
                 assert key not in got_keys
 
 
-def test_piecewise_pair_plan_matches_in_row_plan(spark):
-    from quayside.operators.spatial import intersecting_pairs
-
-    d = data_dir("odd")
-    t = Tables(spark, d)
-    for right, rid in ((t.port_polygons, "id"), (t.countries, "adm0_a3")):
-        in_row = intersecting_pairs(t.port_polygons, "id", right.withColumnRenamed(rid, "other"), "other")
-        pieces = intersecting_pairs(t.port_polygons, "id", right.withColumnRenamed(rid, "other"), "other", in_row_max_total_edges=0)
-        assert {tuple(r) for r in in_row.collect()} == {tuple(r) for r in pieces.collect()}
+def _outlines(spark, shapes: dict[int, list[tuple[float, float]]], id_col: str = "id"):
+    data = [(k, ("Polygon", [[[(float(x), float(y)) for x, y in ring]]])) for k, ring in shapes.items()]
+    return spark.createDataFrame(data, f"{id_col} long, geometry {GEOMETRY.simpleString()}")
+
+
+def test_polygons_touching_a_slanted_edge_pair_with_it(spark):
+    """Corners lie exactly on the long edge; its own cuts would miss some."""
+    touching = {i: [(i / 8, i / 16), (i / 8 + 1 / 32, i / 16 - 1 / 8), (i / 8, i / 16 - 1 / 8)] for i in range(1, 31)}
+    apart = {100 + i: [(x, y - 1 / 64) for x, y in ring] for i, ring in touching.items()}
+    within = {200: [(1, 1), (1.125, 1), (1, 1.125)]}
+    big = _outlines(spark, {7: [(0, 0), (4, 2), (0, 2)]}, "other")
+    small = _outlines(spark, touching | apart | within)
+    twice = small.union(small)
+    for left in (small, twice):
+        got = sorted(tuple(r) for r in intersecting_pairs(left, "id", big.union(big), "other").collect())
+        assert got == [(i, 7) for i in [*touching, 200]]
+
+
+def test_nearest_boundary_of_far_points(spark):
+    """Points many tiles away from any boundary, against every edge."""
+    shapes = {1: [(10, 10), (11, 10), (10, 11)], 2: [(-60, -20), (-50, -25), (-58, -30)], 3: [(140, 60), (141, 60), (140, 61)]}
+    points = [(0, 0.0, 0.0), (1, 179.0, -80.0), (2, -179.0, 89.0), (3, 10.2, 10.1), (4, 75.0, 35.0), (5, 14.0, 12.0)]
+    df = spark.createDataFrame(points, "key long, x double, y double")
+    found = nearest_boundary_point(df, "key", F.col("x"), F.col("y"), _outlines(spark, shapes), "id").collect()
+    ends = np.array([[*a, *b] for ring in shapes.values() for a, b in zip(ring, ring[1:] + ring[:1])], float)
+    a, d = ends[:, :2], ends[:, 2:] - ends[:, :2]
+    want = {}
+    for key, x, y in points:
+        t = np.clip((((x, y) - a) * d).sum(1) / (d * d).sum(1), 0, 1)
+        want[key] = np.hypot(*((x, y) - a - t[:, None] * d).T).min()
+    assert {r.key: pytest.approx(r.snap_dist) for r in found} == want
