@@ -2,11 +2,12 @@
 
 A window ``[s, s + period)`` (s a multiple of ``every`` since 1970-01-01) is
 the union of ``period / every`` consecutive panes of length ``every``. Reports
-are first reduced to one row per (vessel, pane); each pane then feeds the
-windows that contain it. Quantiles come from per-pane value histograms
-``(value, count)``, so no group ever holds raw reports: a window's state is
-bounded by the number of distinct values, however many reports a vessel (or a
-shared transponder id) sends.
+are first reduced to one row per (vessel, pane), and to one per (vessel, pane,
+value) where values are counted or ranked. Windows are dealt into blocks as
+long as a window, so a pane touches two blocks at most: its rows are copied at
+most twice, shuffled by vessel and block, and meet their windows there. No row
+holds a list of values, however many reports a vessel (or a shared transponder
+id) sends.
 """
 
 from __future__ import annotations
@@ -45,104 +46,80 @@ def nan_to_null(c: str) -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
 
 
-def pane_summaries(
-    reports: DataFrame,
-    pane_us: int = PANE,
-    scope_cols: list[str] | None = None,
-    circular_drift: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Reduce reports to per-(vessel, pane) summaries and histograms.
+def _with_pane(reports: DataFrame, every_us: int) -> DataFrame:
+    return reports.withColumn("_pane", tm.floor_micros(tm.epoch_micros("TIMESTAMPUTC"), every_us))
 
-    Returns ``(panes, hist)``: ``panes`` has counts, maxima, first report,
-    last time, distinct-value sets (null kept as a value) and status flags;
-    ``hist`` has one row per (vessel, pane, kind, value) with its count.
-    """
-    scope_cols = scope_cols or []
-    r = reports.select(
-        "MMSI",
-        *scope_cols,
-        "TIMESTAMPUTC",
-        "LATITUDE",
-        "LONGITUDE",
-        "h3_cell",
-        nan_to_null("SOG"),
-        nan_to_null("COG"),
-        nan_to_null("TRUEHEADING"),
-        nan_to_null("ROT"),
-        "NAVSTATUSCODE",
-        "SHIPANDCARGOTYPECODE",
-        "MAXDRAUGHT",
-        "DESTINATION",
-        tm.floor_micros(tm.epoch_micros("TIMESTAMPUTC"), pane_us).alias("_pane"),
-    )
-    keys = ["MMSI", *scope_cols, "_pane"]
-    panes = r.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.max("SOG").alias("max_sog"),
-        F.min(
-            F.struct("TIMESTAMPUTC", "LONGITUDE", "LATITUDE", "h3_cell", "SHIPANDCARGOTYPECODE")
-        ).alias("first"),
-        F.max("TIMESTAMPUTC").alias("last_ts"),
-        F.collect_set(F.struct("h3_cell")).alias("cells"),
-        F.collect_set(F.struct("MAXDRAUGHT")).alias("draughts"),
-        F.collect_set(F.struct("DESTINATION")).alias("destinations"),
-        F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == 5, F.lit(False))).alias("moored"),
-        F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == 1, F.lit(False))).alias("anchored"),
-    )
+
+def _to_windows(panes: DataFrame, scope_cols: list[str], period_us: int, every_us: int) -> DataFrame:
+    """Each row once per window containing its ``_pane``, with ``_win`` the
+    window's start and ``_block`` its block. The result is partitioned by
+    vessel and block, so grouping by these and more columns moves no rows."""
+    first = F.col("_pane") - F.lit(period_us - every_us)
+    blocks = F.sequence(tm.floor_micros(first, period_us), tm.floor_micros("_pane", period_us), F.lit(period_us).cast("long"))
+    dealt = panes.select("*", F.explode(blocks).alias("_block")).repartition("MMSI", *scope_cols, "_block")
+    last = F.least(F.col("_pane"), F.col("_block") + F.lit(period_us - every_us))
+    starts = F.sequence(F.greatest(first, "_block"), last, F.lit(every_us).cast("long"))
+    return dealt.select("*", F.explode(starts).alias("_win")).drop("_pane")
+
+
+#: Columns whose distinct values are counted, null counted as one of them.
+COUNTED = {"number_of_h3_cells": "h3_cell", "draught_count": "MAXDRAUGHT", "destination_count": "DESTINATION"}
+
+
+def distinct_counts(reports: DataFrame, scope_cols: list[str], period_us: int, every_us: int) -> DataFrame:
+    """Exact numbers of distinct values per window: grouped by value first,
+    then counted."""
+    keys = ["MMSI", *scope_cols]
+    alone = F.array(*[
+        F.struct(F.lit(name).alias("name"), *[(F.col(c) if c == column else F.lit(None)).alias(c) for c in COUNTED.values()])
+        for name, column in COUNTED.items()
+    ])
+    values = _with_pane(reports, every_us).select(*keys, "_pane", F.explode(alone).alias("v")).select(*keys, "_pane", "v.*").distinct()
+    windows = _to_windows(values, scope_cols, period_us, every_us).distinct()
+    return windows.groupBy(*keys, "_block", "_win").agg(
+        *[F.count(F.when(F.col("name") == name, 1)).alias(name) for name in COUNTED]
+    ).drop("_block")
+
+
+def spreads(reports: DataFrame, scope_cols: list[str], period_us: int, every_us: int, circular_drift: bool = False) -> DataFrame:
+    """``cog_iqr``, ``drift_iqr``, ``rate_of_turn_iqr`` per window. Values are
+    counted per pane and ordered within a window; a running count tells which
+    rows hold the two quartile ranks."""
+    keys = ["MMSI", *scope_cols]
+    r = _with_pane(reports, every_us).select(*keys, "_pane", *[nan_to_null(c) for c in ("COG", "TRUEHEADING", "ROT")])
     series = F.array(
         F.struct(F.lit(KIND_COG).alias("kind"), F.col("COG").alias("v")),
         F.struct(F.lit(KIND_DRIFT).alias("kind"), drift_angle(F.col("COG"), F.col("TRUEHEADING"), circular_drift).alias("v")),
         F.struct(F.lit(KIND_ROT).alias("kind"), F.col("ROT").alias("v")),
     )
-    hist = (
-        r.select(*keys, F.explode(series).alias("s"))
-        .select(*keys, "s.kind", "s.v")
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-        .groupBy(*keys, "kind", "v")
+    counted = (
+        r.select(*keys, "_pane", F.explode(series).alias("s"))
+        .select(*keys, "_pane", "s.*")
+        .where("v is not null")
+        .groupBy(*keys, "_pane", "kind", "v")
         .agg(F.count("*").alias("c"))
     )
-    return panes, hist
-
-
-def window_spreads(hist: DataFrame, keys: list[str]) -> DataFrame:
-    """``cog_iqr``, ``drift_iqr``, ``rate_of_turn_iqr`` per ``keys`` from
-    histogram rows ``(keys, kind, v, c)`` (a value may appear in several
-    rows). Rows are ordered by value within (keys, kind) and a running count
-    tells which rows hold the two quartile ranks, so everything stays in
-    sort-based window and aggregate operators."""
-    part = Window.partitionBy(*keys, "kind")
-    h = hist.withColumns(
+    window = [*keys, "_block", "_win"]
+    part = Window.partitionBy(*window, "kind")
+    h = _to_windows(counted, scope_cols, period_us, every_us).withColumns(
         {
             "_cum": F.sum("c").over(part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "_n": F.sum("c").over(part),
         }
     )
-    before = F.col("_cum") - F.col("c")
-
-    def holds(q):
-        r = nearest_rank(F.col("_n"), q)
-        return (before <= r) & (r < F.col("_cum"))
-
-    h = h.withColumns({"_q1": holds(0.25), "_q3": holds(0.75)}).where(F.col("_q1") | F.col("_q3"))
-    aggs = []
-    for kind, name in ((KIND_COG, "cog"), (KIND_DRIFT, "drift"), (KIND_ROT, "rot")):
-        for q in ("_q1", "_q3"):
-            aggs.append(F.max(F.when((F.col("kind") == kind) & F.col(q), F.col("v"))).alias(f"{name}{q}"))
-    q = h.groupBy(*keys).agg(*aggs)
-    return q.select(
-        *keys,
-        F.abs(F.col("cog_q1") - F.col("cog_q3")).alias("cog_iqr"),
-        F.abs(F.col("drift_q1") - F.col("drift_q3")).alias("drift_iqr"),
-        F.abs(F.col("rot_q1") - F.col("rot_q3")).alias("rate_of_turn_iqr"),
-    )
+    quartiles = {}
+    for end, q in (("low", 0.25), ("high", 0.75)):
+        rank = nearest_rank(F.col("_n"), q)
+        quartiles[end] = (F.col("_cum") - F.col("c") <= rank) & (rank < F.col("_cum"))
+    h = h.withColumns(quartiles).where("low or high")
 
+    def spread(kind: int) -> Column:
+        low, high = (F.max(F.when((F.col("kind") == kind) & F.col(end), F.col("v"))) for end in quartiles)
+        return F.abs(low - high)
 
-def _to_windows(df: DataFrame, panes_per_window: int, pane_us: int) -> DataFrame:
-    """Each pane row once per window containing it, with ``_win`` its start."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1)))
-    return df.select("*", k.alias("_k")).withColumn(
-        "_win", F.col("_pane") - F.col("_k").cast("long") * F.lit(pane_us).cast("long")
-    ).drop("_k")
+    return h.groupBy(*window).agg(
+        spread(KIND_COG).alias("cog_iqr"), spread(KIND_DRIFT).alias("drift_iqr"), spread(KIND_ROT).alias("rate_of_turn_iqr")
+    ).drop("_block")
 
 
 def window_summary(
@@ -151,33 +128,46 @@ def window_summary(
     every_us: int = PANE,
     scope_cols: list[str] | None = None,
     circular_drift: bool = False,
+    exact_counts: bool = True,
 ) -> DataFrame:
     """Per vessel and sliding window holding at least one report: counts,
     maximum speed, first report, distinct counts and the spreads of course,
-    drift and rate of turn."""
+    drift and rate of turn. Without ``exact_counts`` the distinct counts are 1
+    or 2, the latter for two or more, which smallest and largest value tell."""
     if period_us % every_us:
         raise ValueError("period must be a whole number of steps")
     scope_cols = scope_cols or []
-    per = period_us // every_us
-    panes, hist = pane_summaries(reports, every_us, scope_cols, circular_drift)
-    wkeys = ["MMSI", *scope_cols, "_win"]
-    main = (
-        _to_windows(panes, per, every_us)
-        .groupBy(*wkeys)
-        .agg(
-            F.sum("n").alias("number_of_messages"),
-            F.max("max_sog").alias("max_sog"),
-            F.min("first").alias("first"),
-            F.max("last_ts").alias("last_timestamp"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("cells")))).cast("long").alias("number_of_h3_cells"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("draughts")))).cast("long").alias("draught_count"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("destinations")))).cast("long").alias("destination_count"),
-            F.bool_or("moored").alias("moored"),
-            F.bool_or("anchored").alias("anchored"),
-        )
+    keys = ["MMSI", *scope_cols]
+    first = F.struct("TIMESTAMPUTC", "LONGITUDE", "LATITUDE", "h3_cell", "SHIPANDCARGOTYPECODE")
+    pane_aggs = [
+        F.count("*").alias("number_of_messages"),
+        F.max(nan_to_null("SOG")).alias("max_sog"),
+        F.min(first).alias("first"),
+        F.max("TIMESTAMPUTC").alias("last_timestamp"),
+        F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == 5, F.lit(False))).alias("moored"),
+        F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == 1, F.lit(False))).alias("anchored"),
+    ]
+    combine = {"number_of_messages": F.sum, "max_sog": F.max, "first": F.min, "last_timestamp": F.max, "moored": F.bool_or, "anchored": F.bool_or}
+    if not exact_counts:
+        for name, column in COUNTED.items():
+            # The null flag orders before the value, so null is a value here too.
+            value = F.struct(F.col(column).isNull().alias("missing"), F.col(column).alias("value"))
+            pane_aggs += [F.min(value).alias(f"{name}_low"), F.max(value).alias(f"{name}_high")]
+            combine |= {f"{name}_low": F.min, f"{name}_high": F.max}
+    panes = _with_pane(reports, every_us).groupBy(*keys, "_pane").agg(*pane_aggs)
+    out = (
+        _to_windows(panes, scope_cols, period_us, every_us)
+        .groupBy(*keys, "_block", "_win")
+        .agg(*[how(c).alias(c) for c, how in combine.items()])
+        .drop("_block")
     )
-    spreads = window_spreads(_to_windows(hist, per, every_us), wkeys)
-    out = main.join(spreads, wkeys, "left")
+    if exact_counts:
+        out = out.join(distinct_counts(reports, scope_cols, period_us, every_us), [*keys, "_win"])
+    else:
+        out = out.withColumns(
+            {n: F.when(F.col(f"{n}_low").eqNullSafe(F.col(f"{n}_high")), 1).otherwise(2).cast("long") for n in COUNTED}
+        )
+    out = out.join(spreads(reports, scope_cols, period_us, every_us, circular_drift), [*keys, "_win"], "left")
     return out.withColumn("window_start", tm.from_epoch_micros("_win")).drop("_win")
 
 
