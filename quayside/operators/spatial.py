@@ -248,9 +248,8 @@ def nearest_boundary_point(
         # pending points: store them once, which also keeps plans short.
         return materialize(candidates.groupBy("_key").agg(F.min(found).alias("b")))
 
-    pending = points.select(F.col(point_key).alias("_key"), x.alias("_x"), y.alias("_y")).where(
-        F.col("_x").isNotNull() & F.col("_y").isNotNull()
-    )
+    placed = points.select(F.col(point_key).alias("_key"), x.alias("_x"), y.alias("_y"))
+    pending = materialize(placed.where(F.col("_x").isNotNull() & F.col("_y").isNotNull()))
     around = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
     results = []
     for tile in levels:

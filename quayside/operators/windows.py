@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import time as tm
+from quayside.functions.labels import NAV_ANCHORED, NAV_MOORED
 
 PANE = 30 * tm.MINUTE_US
 PERIOD = 6 * tm.HOUR_US
@@ -122,6 +123,35 @@ def spreads(reports: DataFrame, scope_cols: list[str], period_us: int, every_us:
     ).drop("_block")
 
 
+def window_activity(
+    reports: DataFrame, period_us: int = PERIOD, every_us: int = PANE, scope_cols: list[str] | None = None
+) -> DataFrame:
+    """Per vessel and sliding window (``_win``, its start in microseconds)
+    holding at least one report: what a pane can add up, such as reports,
+    maximum speed and status flags. The distinct counts are 1 or 2, the latter
+    for two or more, which smallest and largest value tell."""
+    if period_us % every_us:
+        raise ValueError("period must be a whole number of steps")
+    keys = ["MMSI", *(scope_cols or [])]
+    status = lambda code: F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == code, F.lit(False)))
+    parts = {
+        "number_of_messages": (F.count("*"), F.sum),
+        "max_sog": (F.max(nan_to_null("SOG")), F.max),
+        "first": (F.min(F.struct("TIMESTAMPUTC", "LONGITUDE", "LATITUDE", "h3_cell", "SHIPANDCARGOTYPECODE")), F.min),
+        "last_timestamp": (F.max("TIMESTAMPUTC"), F.max),
+        "moored": (status(NAV_MOORED), F.bool_or),
+        "anchored": (status(NAV_ANCHORED), F.bool_or),
+    }
+    for name, column in COUNTED.items():
+        value = F.struct(F.col(column).isNull().alias("missing"), F.col(column).alias("value"))
+        parts |= {f"{name}_low": (F.min(value), F.min), f"{name}_high": (F.max(value), F.max)}
+    panes = _with_pane(reports, every_us).groupBy(*keys, "_pane").agg(*[first.alias(c) for c, (first, _) in parts.items()])
+    windows = _to_windows(panes, keys[1:], period_us, every_us).groupBy(*keys, "_block", "_win")
+    several = {n: F.when(F.col(f"{n}_low") == F.col(f"{n}_high"), 1).otherwise(2).cast("long") for n in COUNTED}
+    ends = [f"{n}_{end}" for n in COUNTED for end in ("low", "high")]
+    return windows.agg(*[again(c).alias(c) for c, (_, again) in parts.items()]).withColumns(several).drop("_block", *ends)
+
+
 def window_summary(
     reports: DataFrame,
     period_us: int = PERIOD,
@@ -130,44 +160,14 @@ def window_summary(
     circular_drift: bool = False,
     exact_counts: bool = True,
 ) -> DataFrame:
-    """Per vessel and sliding window holding at least one report: counts,
-    maximum speed, first report, distinct counts and the spreads of course,
-    drift and rate of turn. Without ``exact_counts`` the distinct counts are 1
-    or 2, the latter for two or more, which smallest and largest value tell."""
-    if period_us % every_us:
-        raise ValueError("period must be a whole number of steps")
+    """:func:`window_activity` with the spreads of course, drift and rate of
+    turn, and with exact distinct counts unless ``exact_counts`` is off."""
     scope_cols = scope_cols or []
-    keys = ["MMSI", *scope_cols]
-    first = F.struct("TIMESTAMPUTC", "LONGITUDE", "LATITUDE", "h3_cell", "SHIPANDCARGOTYPECODE")
-    pane_aggs = [
-        F.count("*").alias("number_of_messages"),
-        F.max(nan_to_null("SOG")).alias("max_sog"),
-        F.min(first).alias("first"),
-        F.max("TIMESTAMPUTC").alias("last_timestamp"),
-        F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == 5, F.lit(False))).alias("moored"),
-        F.bool_or(F.coalesce(F.col("NAVSTATUSCODE") == 1, F.lit(False))).alias("anchored"),
-    ]
-    combine = {"number_of_messages": F.sum, "max_sog": F.max, "first": F.min, "last_timestamp": F.max, "moored": F.bool_or, "anchored": F.bool_or}
-    if not exact_counts:
-        for name, column in COUNTED.items():
-            # The null flag orders before the value, so null is a value here too.
-            value = F.struct(F.col(column).isNull().alias("missing"), F.col(column).alias("value"))
-            pane_aggs += [F.min(value).alias(f"{name}_low"), F.max(value).alias(f"{name}_high")]
-            combine |= {f"{name}_low": F.min, f"{name}_high": F.max}
-    panes = _with_pane(reports, every_us).groupBy(*keys, "_pane").agg(*pane_aggs)
-    out = (
-        _to_windows(panes, scope_cols, period_us, every_us)
-        .groupBy(*keys, "_block", "_win")
-        .agg(*[how(c).alias(c) for c, how in combine.items()])
-        .drop("_block")
-    )
+    keys = ["MMSI", *scope_cols, "_win"]
+    out = window_activity(reports, period_us, every_us, scope_cols)
     if exact_counts:
-        out = out.join(distinct_counts(reports, scope_cols, period_us, every_us), [*keys, "_win"])
-    else:
-        out = out.withColumns(
-            {n: F.when(F.col(f"{n}_low").eqNullSafe(F.col(f"{n}_high")), 1).otherwise(2).cast("long") for n in COUNTED}
-        )
-    out = out.join(spreads(reports, scope_cols, period_us, every_us, circular_drift), [*keys, "_win"], "left")
+        out = out.drop(*COUNTED).join(distinct_counts(reports, scope_cols, period_us, every_us), keys)
+    out = out.join(spreads(reports, scope_cols, period_us, every_us, circular_drift), keys, "left")
     return out.withColumn("window_start", tm.from_epoch_micros("_win")).drop("_win")
 
 
