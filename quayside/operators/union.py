@@ -31,6 +31,8 @@ _KEY_DIGITS = 9
 # An edge's end this near to another edge, in degrees, lies on it.
 _NEAR = 1e-9
 _SIDE_EPS = 1e-9
+# Edges or points compared with all edges of a group at a time.
+_BLOCK = 256
 
 
 def _rings_of(geometry) -> list[np.ndarray]:
@@ -57,55 +59,57 @@ def _edges(rings: list[np.ndarray]) -> np.ndarray:
 
 def _inside(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Even-odd test of each point against one polygon's edges."""
-    if len(edges) == 0:
-        return np.zeros(len(points), dtype=bool)
-    px = points[:, 0:1]
-    py = points[:, 1:2]
-    x1, y1, x2, y2 = (edges[:, k][None, :] for k in range(4))
-    straddle = (y1 > py) != (y2 > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x_at = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
-    crossings = straddle & (px < x_at)
-    return (crossings.sum(axis=1) % 2) == 1
+    x1, y1, x2, y2 = edges.T
+    out = np.zeros(len(points), dtype=bool)
+    for lo in range(0, len(points), _BLOCK):
+        px, py = points[lo : lo + _BLOCK, 0:1], points[lo : lo + _BLOCK, 1:2]
+        k, e = np.nonzero((y1 > py) != (y2 > py))
+        right = px[k, 0] < x1[e] + (py[k, 0] - y1[e]) * (x2[e] - x1[e]) / (y2[e] - y1[e])
+        out[lo : lo + _BLOCK] = np.bincount(k[right], minlength=len(px)) % 2 == 1
+    return out
+
+
+def _neighbours(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different edges whose boxes meet."""
+    low = np.minimum(edges[:, 0:2], edges[:, 2:4]) - 10 * _NEAR
+    high = np.maximum(edges[:, 0:2], edges[:, 2:4]) + 10 * _NEAR
+    found = []
+    for lo in range(0, len(edges), _BLOCK):
+        block = slice(lo, lo + _BLOCK)
+        meet = (low[block, None, 0] <= high[None, :, 0]) & (low[None, :, 0] <= high[block, None, 0])
+        meet &= (low[block, None, 1] <= high[None, :, 1]) & (low[None, :, 1] <= high[block, None, 1])
+        i, j = np.nonzero(meet)
+        found.append(np.stack((i + lo, j))[:, i + lo != j])
+    i, j = np.concatenate(found, axis=1)
+    return i, j
 
 
 def _split_params(edges: np.ndarray) -> list[list[float]]:
     """Per edge, the parameters in (0, 1) where other edges meet it."""
-    n = len(edges)
-    p = edges[:, 0:2]
-    d = edges[:, 2:4] - edges[:, 0:2]
-    cuts: list[list[float]] = [[] for _ in range(n)]
-    if n == 0:
-        return cuts
-    pi, pj = p[:, None, :], p[None, :, :]
-    di, dj = d[:, None, :], d[None, :, :]
-    qp = pj - pi
-    denom = di[..., 0] * dj[..., 1] - di[..., 1] * dj[..., 0]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (qp[..., 0] * dj[..., 1] - qp[..., 1] * dj[..., 0]) / denom
-        u = (qp[..., 0] * di[..., 1] - qp[..., 1] * di[..., 0]) / denom
-    lens2 = (d * d).sum(axis=1)
-    scale = np.sqrt(np.maximum(lens2[:, None] * lens2[None, :], 1e-300))
-    near = _NEAR / np.sqrt(np.maximum(lens2, 1e-300))
-    on_i = (t >= -near[:, None]) & (t <= 1 + near[:, None])
-    on_j = (u >= -near[None, :]) & (u <= 1 + near[None, :])
-    crossing = (np.abs(denom) > 1e-14 * scale) & on_i & on_j
-    ii, jj = np.nonzero(crossing)
-    for i, j in zip(ii, jj):
-        if i != j:
-            cuts[i].append(float(t[i, j]))
+    cuts: list[list[float]] = [[] for _ in edges]
+    p, d = edges[:, 0:2], edges[:, 2:4] - edges[:, 0:2]
+    cross = lambda v, w: v[:, 0] * w[:, 1] - v[:, 1] * w[:, 0]
+    length = np.sqrt(np.maximum((d * d).sum(axis=1), 1e-300))
+    i, j = _neighbours(edges)
+    denom = cross(d[i], d[j])
+    slanted = np.abs(denom) > 1e-14 * length[i] * length[j]
+
+    a, b = i[slanted], j[slanted]
+    t = cross(p[b] - p[a], d[b]) / denom[slanted]
+    u = cross(p[b] - p[a], d[a]) / denom[slanted]
+    near_a, near_b = _NEAR / length[a], _NEAR / length[b]
+    meet = (t >= -near_a) & (t <= 1 + near_a) & (u >= -near_b) & (u <= 1 + near_b)
+    for k, at in zip(a[meet], t[meet]):
+        cuts[k].append(float(at))
+
     # Collinear overlaps: endpoints of one edge lying on the other.
-    parallel = ~(np.abs(denom) > 1e-14 * scale)
-    ii, jj = np.nonzero(parallel)
-    for i, j in zip(ii, jj):
-        if i == j or lens2[i] == 0:
-            continue
-        for q in (edges[j, 0:2], edges[j, 2:4]):
-            w = q - p[i]
-            off = abs(w[0] * d[i, 1] - w[1] * d[i, 0]) / np.sqrt(lens2[i])
-            if off <= 1e-12 * max(1.0, np.abs(p[i]).max()):
-                s = float(np.dot(w, d[i]) / lens2[i])
-                cuts[i].append(s)
+    a, b = i[~slanted], j[~slanted]
+    for end in (edges[b, 0:2], edges[b, 2:4]):
+        w = end - p[a]
+        on = np.abs(cross(w, d[a])) / length[a] <= 1e-12 * np.maximum(1.0, np.abs(p[a]).max(axis=1, initial=0))
+        on &= length[a] > 1e-150
+        for k, at in zip(a[on], (w[on] * d[a[on]]).sum(axis=1) / length[a[on]] ** 2):
+            cuts[k].append(float(at))
     return cuts
 
 

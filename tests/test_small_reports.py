@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,19 @@ def test_union_of_slanted_neighbours_is_whole():
         assert abs(abs(area) - want) < 1e-6 * want
 
 
+def test_union_of_detailed_outlines():
+    """Two rings of 10,000 edges each, one shifted by half its radius."""
+    def ring(cx):
+        angle = np.linspace(0, 2 * np.pi, 10_001)
+        return {"type": "Polygon", "parts": [[[{"x": cx + np.cos(a), "y": np.sin(a)} for a in angle[:-1]]]]}
+
+    union = union_polygons([ring(0.0), ring(0.5)])
+    xy = np.array([[v["x"], v["y"]] for v in union["parts"][0][0]])
+    area = abs((xy[:-1, 0] * xy[1:, 1] - xy[1:, 0] * xy[:-1, 1]).sum() / 2)
+    overlap = 2 * np.arccos(0.25) - 0.25 * np.sqrt(4 - 0.25)
+    assert len(union["parts"]) == 1 and abs(area - (2 * np.pi - overlap)) < 1e-5
+
+
 def test_a_feature_collection_gives_a_row_per_feature(spark, tmp_path):
     (tmp_path / "ports.geojson").write_text("""{"type": "FeatureCollection", "features": [
         {"type": "Feature", "properties": {"id": 1}, "geometry": {"type": "Point", "coordinates": [4.5, 52]}},
