@@ -20,8 +20,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
+from collections.abc import Callable
+from functools import cache
 from itertools import pairwise
 from zlib import crc32
 
@@ -42,16 +45,41 @@ SMALL_SHARE = 1 / 4
 #: How the vocabulary splits texts before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special token, as texts may hold it.
+SPECIAL_TOKEN = "<|endoftext|>"
+
+#: White space of this length is too long for the fast encoder.
+LONG_BLANK = 100_000
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def encoder(tokenizer_dir: str):
-    """The byte-level tokenizer; special tokens in a text are ordinary text."""
+def has_long_blank(text: str) -> bool:
+    """Whether white space runs on for ``LONG_BLANK`` characters or more."""
+    return len(text) >= LONG_BLANK and any(m.end() - m.start() >= LONG_BLANK for m in re.finditer(r"\s+", text))
+
+
+def encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
+    """The token ids of a text under the byte-level vocabulary; a special token
+    in the text gets its own id.
+
+    The rank file is the fast way to the ids. It knows no special tokens, and
+    its pattern search fails on very long white space; such texts go through
+    the full tokenizer, which is loaded when the first one comes."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    full = cache(lambda: Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+
+    def encode(text: str) -> list[int]:
+        if SPECIAL_TOKEN in text or has_long_blank(text):
+            return full().encode(text).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cuts(tokens: int, capacity: int) -> list[int]:
@@ -66,11 +94,11 @@ def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = C
     to ``capacity``. ``with_ids`` adds the token ids. A null text is empty."""
 
     def cut(batches):
-        coder = encoder(tokenizer_dir)
+        encode = encoder(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*coder.encode_ordinary(text or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4")
                 for n, (a, b) in enumerate(pairwise(cuts(len(ids), capacity))):
                     piece = ids[a:b]
                     rows.append((doc_id, n, a, b - a, crc32(piece.tobytes()), *([piece.astype("i4")] if with_ids else [])))

@@ -87,7 +87,6 @@ def test_packed_pieces_hold_the_documents_tokens(spark):
     from tokenizers import Tokenizer
 
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     texts = [None, "", "<|endoftext|> é 😀\n\n x", *mixed_texts(["the ", "straße ", "12 ", "\n", "  ", "!?"], 30), "word " * 3000]
     got = packing.pack_documents(documents(spark, texts), with_ids=True).collect()
     pieces = defaultdict(list)
@@ -96,13 +95,23 @@ def test_packed_pieces_hold_the_documents_tokens(spark):
         assert r["ids_crc32"] == crc32(np.array(r["ids"], "<u4").tobytes())
         assert r["length"] == len(r["ids"]) <= 1024
     for i, text in enumerate(texts):
-        ids = [*coder.encode(text or "", add_special_tokens=False).ids, 2]
+        ids = [*coder.encode(text or "").ids, 2]
         assert [t for r in pieces[i] for t in r["ids"]] == ids
         assert [r["piece"] for r in pieces[i]] == list(range(len(pieces[i])))
         assert all(r["length"] == 1024 for r in pieces[i][1:])
     assert packing.pack_documents(documents(spark, [])).count() == 0
 
 
+def test_special_tokens_and_very_long_blanks_are_encoded():
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(os.environ["TOKENIZER_DIR"])
+    assert 50256 in encode("a<|endoftext|>b")
+    for text in ("a <|endoftext|>\n\nb", " " * 1_200_000 + "x", "x" + "\n" * 1_200_000):
+        assert encode(text) == coder.encode(text).ids
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
