@@ -38,8 +38,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places all documents in training sequences."""
-    return pack_documents(docs)
+    """Places all documents in training sequences, with their token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

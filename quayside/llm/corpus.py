@@ -21,18 +21,18 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def number_rows(df: DataFrame, total: int, within: str | None = None) -> DataFrame:
+def number_rows(df: DataFrame, total: int, within: str | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``number`` = 0, 1, 2, ... over all rows, or over the rows of each
     value of ``within``.
 
     The number depends on the rows' values alone, so a repeated run or a
     recomputed task gives the same ones. Rows are dealt by a hash of their
-    values into chunks of about ``CHUNK_ROWS``; each chunk is numbered by
+    values into chunks of about ``chunk_rows``; each chunk is numbered by
     itself and starts where the ones before it end. ``df`` is read twice, so
-    it should be narrow and stored. Equal rows take neighbouring numbers.
+    it should be stored, and wide rows need smaller chunks. Equal rows take neighbouring numbers.
     """
     keys = ["_chunk"] + ([within] if within else [])
-    chunks = total // CHUNK_ROWS + 1
+    chunks = total // chunk_rows + 1
     names = df.columns
     dealt = df.withColumn("_chunk", F.pmod(F.xxhash64(*names), F.lit(chunks)))
     before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

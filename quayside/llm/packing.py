@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import number_rows, read_corpus
+from quayside.llm.corpus import CHUNK_ROWS, number_rows, read_corpus
 from quayside.operators.sizing import materialize
 
 CAPACITY = 1024
@@ -51,6 +51,9 @@ SPECIAL_TOKEN = "<|endoftext|>"
 #: White space of this length is too long for the fast encoder.
 LONG_BLANK = 100_000
 
+#: Pieces that are numbered together when they carry their token ids, some 4 KB each.
+CHUNK_ROWS_WITH_IDS = 5_000
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -247,7 +250,7 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to each piece (a ``length`` from 1 to
     ``capacity``). Offsets have no gaps; equal rows get places of their own; an
     empty table stays empty."""
@@ -256,7 +259,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     runs = pieces.sparkSession.createDataFrame(
         packing_plan(counts, capacity), "_length long, _first long, _last long, _sequence long, offset long"
     )
-    numbered = number_rows(stored, sum(counts.values()), within="length")
+    numbered = number_rows(stored, sum(counts.values()), within="length", chunk_rows=chunk_rows)
     # The plan's size depends on the capacity, not on the corpus.
     at = (F.col("length") == F.col("_length")) & (F.col("number") >= F.col("_first")) & (F.col("number") < F.col("_last"))
     return numbered.join(F.broadcast(runs), at).select(
@@ -268,7 +271,8 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, with_
     """Every piece of every document with its place in the packed sequences.
     ``tokenizer_dir`` holds the vocabulary and defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(tokenised_pieces(documents, folder, with_ids=with_ids))
+    pieces = tokenised_pieces(documents, folder, with_ids=with_ids)
+    return pack(pieces, chunk_rows=CHUNK_ROWS_WITH_IDS if with_ids else CHUNK_ROWS)
 
 
 def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

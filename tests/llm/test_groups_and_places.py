@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import corpus_pipeline
 import numpy as np
 from llm.rows import documents, mixed_texts
 from pyspark.sql import functions as F
@@ -102,6 +103,12 @@ def test_packed_pieces_hold_the_documents_tokens(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0
 
 
+def test_pipeline_gives_the_token_ids(spark):
+    coder = packing.encoder(os.environ["TOKENIZER_DIR"])
+    got = corpus_pipeline.packing(spark, documents(spark, ["some text", None]), "").collect()
+    assert {r["doc_id"]: r["ids"] for r in got} == {0: [*coder("some text"), 2], 1: [2]}
+
+
 def test_special_tokens_and_very_long_blanks_are_encoded():
     from tokenizers import Tokenizer
 
