@@ -22,6 +22,30 @@ CARD_WORDS = "card|visa|master|amex|karte|carte|tarjeta"
 BANK_WORDS = "iban|account|bank|konto|compte|cuenta"
 ID_WORDS = "ssn|social security|identity|ausweis|passport|pasaporte"
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TD|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+IBAN = f"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])"
+
 
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -80,7 +104,7 @@ KINDS = [
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        IBAN,
         lambda value, before: scored(passes_mod97(F.replace(value, F.lit(" "), F.lit(""))), 0.7, before, BANK_WORDS),
     ),
     Kind(
