@@ -1,11 +1,11 @@
 """Personal data in texts: patterns propose spans, checks confirm them, and
-words just before a span raise its score.
+words near a span raise its score.
 
 Everything runs as Spark SQL expressions on the rows as they are read; no row
 is moved. Besides e-mail addresses, IP addresses, payment cards and phone
 numbers, which count whenever their check passes, it finds bank accounts
 (IBAN, confirmed modulo 97) and identity numbers, which have no check digit
-and so need a word such as "ssn" before them.
+and so need a word such as "ssn" near them or near the list they stand in.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import read_corpus
-from quayside.llm.spans import Kind, let, listed, of_kind, redacted, with_spans
+from quayside.llm.spans import CONTEXT, Kind, let, listed, of_kind, redacted, with_spans
 
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
@@ -46,6 +46,18 @@ IBAN_COUNTRIES = {
 IBAN = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
 IBAN = f"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])"
 
+#: An identity number, and what stands between two of a list.
+NUMBER = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+BETWEEN = r"[^\p{L}0-9]{1,5}(?:(?i:and|or|und|oder|et|ou|y|o)[^\p{L}0-9]{1,5})?"
+
+#: Identity numbers that follow an accepted one in a list, stand after a word
+#: for them, or lead a list that has such a word after it. Only the first of a
+#: list looks to the list's end, so long lists stay cheap.
+IDENTITY = (
+    rf"(?={NUMBER})(?:(?<=[0-9]\G{BETWEEN})|(?<=(?i:{ID_WORDS})[\s\S]{{0,{CONTEXT}}})"
+    rf"|(?<!{NUMBER}{BETWEEN})(?={NUMBER}(?:{BETWEEN}{NUMBER})*+[\s\S]{{0,{CONTEXT}}}?(?i:{ID_WORDS})))[0-9-]{{11}}"
+)
+
 
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -72,9 +84,9 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), step, lambda rest: rest == 1)
 
 
-def scored(valid: Column, base: float, before: Column, words: str) -> Column:
-    """``base``, and more after a word that speaks for the kind; 0 if not valid."""
-    return F.when(valid, F.lit(base) + F.when(before.rlike(words), 0.3).otherwise(0.0)).otherwise(0.0)
+def scored(valid: Column, base: float, near: Column, words: str) -> Column:
+    """``base``, and more near a word that speaks for the kind; 0 if not valid."""
+    return F.when(valid, F.lit(base) + F.when(near.rlike(words), 0.3).otherwise(0.0)).otherwise(0.0)
 
 
 KINDS = [
@@ -82,35 +94,35 @@ KINDS = [
         "email",
         # A match starts where a run of name characters starts, or where the match before it ended.
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda value, before: F.lit(1.0),
+        lambda value, near: F.lit(1.0),
     ),
     Kind(
         "ip",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        lambda value, before: F.when(value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), 0.7).otherwise(0.0),
+        lambda value, near: F.when(value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), 0.7).otherwise(0.0),
     ),
     Kind(
         "card",
         r"[0-9](?:[ -]?+[0-9])++",
-        lambda value, before: let(
+        lambda value, near: let(
             digits(value),
-            lambda d: scored(F.when(F.length(d).between(14, 19), passes_luhn(d)), 0.7, before, CARD_WORDS),
+            lambda d: scored(F.when(F.length(d).between(14, 19), passes_luhn(d)), 0.7, near, CARD_WORDS),
         ),
     ),
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        lambda value, before: F.when(F.length(digits(value)).between(10, 15), 0.7).otherwise(0.0),
+        lambda value, near: F.when(F.length(digits(value)).between(10, 15), 0.7).otherwise(0.0),
     ),
     Kind(
         "iban",
         IBAN,
-        lambda value, before: scored(passes_mod97(F.replace(value, F.lit(" "), F.lit(""))), 0.7, before, BANK_WORDS),
+        lambda value, near: scored(passes_mod97(F.replace(value, F.lit(" "), F.lit(""))), 0.7, near, BANK_WORDS),
     ),
     Kind(
         "id",
-        r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        lambda value, before: scored(F.lit(True), 0.3, before, ID_WORDS),
+        IDENTITY,
+        lambda value, near: F.lit(0.6),
     ),
 ]
 

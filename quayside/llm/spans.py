@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a match that may hold words about it.
+#: Characters before and after a match that may hold words about it.
 CONTEXT = 40
 
 #: Matches whose score is below this are dropped.
@@ -26,7 +28,7 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double,value:s
 @dataclass(frozen=True)
 class Kind:
     """A kind of span: its pattern, and the score of a match from its text
-    and the lower-cased words just before it."""
+    and the lower-cased words just before and after it."""
 
     name: str
     pattern: str
@@ -56,21 +58,37 @@ def running_totals(lengths: Column) -> Column:
     return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), empty.alias("out")), one_block, lambda s: s["out"])
 
 
-def _scored(kind: Kind, rank: int, values: Column, gaps: Column) -> Column:
+def around(blocks: Column, start: Column, end: Column) -> Column:
+    """The lower-cased ``CONTEXT`` characters before and after a place in a text
+    that is cut into ``blocks``, whatever else was found there."""
+
+    def cut(at: Column, length: Column) -> Column:
+        block = F.floor(at / BLOCK).cast("int")
+        both = F.concat(F.coalesce(F.get(blocks, block), F.lit("")), F.coalesce(F.get(blocks, block + 1), F.lit("")))
+        return F.substring(both, at % BLOCK + 1, length)
+
+    first = F.greatest(start - CONTEXT, F.lit(0))
+    return F.lower(F.concat_ws("\n", cut(first, start - first), cut(end, F.lit(CONTEXT))))
+
+
+def _scored(kind: Kind, rank: int, values: Column, gaps: Column, blocks: Column) -> Column:
     """The spans of one kind from its matches and the texts around them."""
     lengths = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)), lambda v, g: F.length(v) + F.length(g))
     joined = F.arrays_zip(values.alias("value"), gaps.alias("gap"), running_totals(lengths).alias("at"))
-    spans = F.transform(
-        F.slice(joined, F.lit(1), F.size(values)),
-        lambda m: F.struct(
-            (m["at"] + F.length(m["gap"])).alias("start"),
+
+    def span(m: Column) -> Column:
+        start = m["at"] + F.length(m["gap"])
+        end = start + F.length(m["value"])
+        return F.struct(
+            start.alias("start"),
             F.lit(rank).alias("rank"),
-            (m["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"),
+            end.alias("end"),
             F.lit(kind.name).alias("kind"),
-            kind.score(m["value"], F.lower(F.substring(m["gap"], -CONTEXT, CONTEXT))).alias("score"),
+            kind.score(m["value"], around(blocks, start, end)).alias("score"),
             m["value"].alias("value"),
-        ),
-    )
+        )
+
+    spans = F.transform(F.slice(joined, F.lit(1), F.size(values)), span)
     good = F.filter(spans, lambda s: s["score"] >= THRESHOLD)
     return F.when(F.size(values) > 0, good).otherwise(F.array().cast(SPAN))
 
@@ -86,8 +104,10 @@ def with_spans(documents: DataFrame, kinds: list[Kind]) -> DataFrame:
     df = df.select("row", *values)
     # The texts between matches are only cut out where there are matches.
     gaps = [F.when(F.size(f"v{i}") > 0, F.split(text, k.pattern, -1)).alias(f"g{i}") for i, k in zip(names, kinds)]
-    df = df.select("*", *gaps)
-    found = [_scored(k, int(i), F.col(f"v{i}"), F.col(f"g{i}")) for i, k in zip(names, kinds)]
+    matched = reduce(or_, [F.size(f"v{i}") > 0 for i in names])
+    blocks = F.when(matched, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))).alias("blocks")
+    df = df.select("*", *gaps, blocks)
+    found = [_scored(k, int(i), F.col(f"v{i}"), F.col(f"g{i}"), F.col("blocks")) for i, k in zip(names, kinds)]
     return df.select("row", F.array_sort(F.concat(*found)).alias("spans"))
 
 
