@@ -24,8 +24,13 @@ RECORDS = (
     "header string, block binary"
 )
 
-#: Elements whose content is not text of the page.
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: Elements whose content is not text of the page. Of a head these are all that
+#: holds text, so it does not matter where the head ends or whether it says so.
+UNSEEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script\s*>|\Z)"
+    r"|<(style|template|noscript|title)\b.*?(?:</\1\s*>|(?=</head\s*>|<body\b)|\Z)",
+    re.I | re.S,
+)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|main|aside|pre|blockquote)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")

@@ -110,3 +110,13 @@ def test_derived_records_name_their_response(spark):
     assert "WARC-Refers-To: <urn:1>\r\n" in text["header"]
     assert f"Content-Length: {len(text['block'])}\r\n" in text["header"]
     assert web_archive.derive_records(df.where("false")).count() == 0
+
+
+def test_text_after_a_head_without_end_tag_stays():
+    for page in (
+        "<head><title>T</title><meta charset=utf-8><body><p>One",
+        "<head><title>T</title><script>a</script><p>One</p>",
+        "<html><head><style>x</style><title>T</title>One",
+        "<head><title>T</head><body>One",
+    ):
+        assert web_archive.plain_text(page) == "One"
