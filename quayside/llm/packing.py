@@ -54,6 +54,9 @@ LONG_BLANK = 100_000
 #: Pieces that are numbered together when they carry their token ids, some 4 KB each.
 CHUNK_ROWS_WITH_IDS = 5_000
 
+#: Documents whose pieces are handed on together.
+DOCUMENTS_AT_ONCE = 500
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -70,12 +73,16 @@ def encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
     its pattern search fails on very long white space; such texts go through
     the full tokenizer, which is loaded when the first one comes."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    full = cache(lambda: Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+
+    @cache
+    def full():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
 
     def encode(text: str) -> list[int]:
         if SPECIAL_TOKEN in text or has_long_blank(text):
@@ -98,7 +105,8 @@ def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = C
 
     def cut(batches):
         encode = encoder(tokenizer_dir)
-        for batch in batches:
+        # Few documents at a time: their token ids take more memory than their texts.
+        for batch in (b[i : i + DOCUMENTS_AT_ONCE] for b in batches for i in range(0, len(b), DOCUMENTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4")
