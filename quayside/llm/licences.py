@@ -1,8 +1,9 @@
 """The licence of every file, from its own text or from a directory above it.
 
 Sentences that speak of licences are compared with templates of well-known
-notices by the cosine of their TF-IDF vectors. A file takes the licence of its
-most similar sentence. A file that consists mostly of such sentences is a
+notices by the cosine of their TF-IDF vectors, and whole source headers and
+licence texts with theirs. A file takes the licence of what is most similar. A
+file that consists mostly of such sentences or of a licence's full text is a
 licence file: it also covers its directory and everything below, unless a
 directory in between has a licence file of its own.
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import read_corpus
+from quayside.llm.licence_passages import stated_passages
 from quayside.llm.spans import let
 from quayside.operators.sizing import materialize
 
@@ -104,12 +106,14 @@ def own_licences(files: DataFrame) -> DataFrame:
         F.transform("notices", lambda s: F.struct(closest_template(s).alias("best"), F.size(F.split(s, r"\s+")).alias("words"))),
         lambda s: s["best"]["similarity"] >= SIMILAR,
     )
-    rows = rows.select("row", F.coalesce(stated, F.array().cast(STATED)).alias("stated"))
-    words = F.aggregate("stated", F.lit(0), lambda n, s: n + s["words"])
+    whole = F.coalesce(stated_passages(text, SIMILAR), F.array().cast(STATED))
+    rows = rows.select("row", F.coalesce(stated, F.array().cast(STATED)).alias("stated"), whole.alias("whole"))
+    in_notices = F.aggregate("stated", F.lit(0), lambda n, s: n + s["words"])
+    words = F.greatest(in_notices, F.array_max(F.transform("whole", lambda s: s["words"])))
     return rows.select(
         "row",
         F.regexp_extract(F.coalesce("row.path", F.lit("")), "^(.*)/", 1).alias("directory"),
-        F.array_max(F.transform("stated", lambda s: s["best"])).alias("own"),
+        F.array_max(F.transform(F.concat("stated", "whole"), lambda s: s["best"])).alias("own"),
         ((words > 0) & (words >= LICENCE_FILE_SHARE * F.size(F.split(text, r"\s+")))).alias("is_licence_file"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from importlib import resources
 from zlib import crc32
 
 import corpus_pipeline
@@ -119,6 +120,23 @@ def test_special_tokens_and_very_long_blanks_are_encoded():
         assert encode(text) == coder.encode(text).ids
 
 
+def test_headers_and_full_licence_texts_are_found(spark):
+    texts = resources.files("quayside.llm") / "licence_texts"
+    header = """/* tool.c
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+"""
+    files = [("src/tool.c", header + "int main() { return 0; }\n" * 50), ("src/other.c", "int x;")]
+    for name in ("MIT", "Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"):
+        files += [(f"{name}/LICENSE", (texts / f"{name}.txt").read_text("utf-8")), (f"{name}/code", "x")]
+    got = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    want = {path: path.split("/")[0] for path, _ in files} | {"src/tool.c": "GPL-2.0", "src/other.c": None}
+    assert {r["row"]["path"]: r["licence"] for r in got} == want
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
