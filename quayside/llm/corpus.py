@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string, html string",
 }
 
 #: Rows that one window partition numbers, about.
