@@ -35,6 +35,7 @@ COVERED_PERCENT = 50
 #: Bits of the filter. A fuller filter lets more phrases through to the exact
 #: count; it never holds one back.
 FILTER_BITS = 27
+PAGE_BITS = 1 << 16
 
 #: Bytes hashed at a time. Blocks end where no phrase goes on.
 BLOCK = 2_000_000
@@ -181,23 +182,28 @@ def _fingerprint_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 
 def frequent_filter(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bit for each value of a fingerprint's first ``bits`` bits: whether a
-    word or pair with such a fingerprint occurs ``least`` times."""
+    """A bit for each value of a fingerprint's first ``bits`` bits, eight to a
+    byte: whether a word or pair with such a fingerprint occurs ``least`` times.
+    The driver gets it in ready pages, never the fingerprints."""
     counted = texts.mapInPandas(_fingerprint_counts, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("fingerprint", 64 - bits)
-    # Spark joins the bits of 32 neighbours, so at most 2 ** (bits - 5) rows arrive.
-    set_bits = counted.where(F.col("n") >= least).select(
-        F.shiftright(place, 5).alias("word"), F.expr(f"shiftleft(1L, int(shiftrightunsigned(fingerprint, {64 - bits}) & 31))").alias("bit")
-    )
-    rows = set_bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    words = np.zeros(1 << (bits - 5), np.uint32)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return words
-
-
-def passing(found: np.ndarray, words: np.ndarray, bits: int) -> np.ndarray:
+    place = F.shiftrightunsigned("fingerprint", 64 - bits).alias("place")
+    places = counted.where(F.col("n") >= least).select(place).distinct().withColumn("page", F.floor(F.col("place") / PAGE_BITS))
+    size = min(PAGE_BITS, 1 << bits)
+
+    def page(rows: pd.DataFrame) -> pd.DataFrame:
+        set_bits = np.zeros(size, bool)
+        set_bits[rows["place"].to_numpy() % PAGE_BITS] = True
+        return pd.DataFrame({"page": rows["page"].iloc[:1], "bits": [np.packbits(set_bits, bitorder="little").tobytes()]})
+
+    pages = np.zeros(((1 << bits) // size, size // 8), np.uint8)
+    for row in places.groupBy("page").applyInPandas(page, "page long, bits binary").toLocalIterator():
+        pages[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return pages.ravel()
+
+
+def passing(found: np.ndarray, filter_bytes: np.ndarray, bits: int) -> np.ndarray:
     place = found >> np.uint64(64 - bits)
-    return (words[(place >> np.uint64(5)).astype(np.int64)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+    return filter_bytes[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, bits: int = FILTER_BITS) -> DataFrame:
