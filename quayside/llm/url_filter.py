@@ -23,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 #: Hexadecimal digits of a digest that rules and pages are joined on.
 SHORT = 8
 
+#: Starts of addresses, with their rules, that are sent to all executors at most.
+MOST_BROADCAST_SITES = 200_000
+
 #: Rules for the pages of a corpus.
 PAGE_RULES = {
     "org/": ALLOW,
@@ -76,12 +79,9 @@ def _expressions(shapes: list[tuple[int, int]]) -> Column:
     return F.array_compact(F.array(*made)) if made else F.array().cast("array<string>")
 
 
-def matched_sites(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+def matched_sites(addresses: DataFrame, table: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
     """``(host, path, rule, verdict)`` of the distinct ``addresses`` that meet a
     rule: the longest one, of equally long ones the one for the longer host."""
-    table = materialize(_rule_table(rules))
-    # Lengths of names and paths in use: few, however many rules there are.
-    shapes = [tuple(r) for r in table.select("labels", "letters").distinct().collect()]
     short = lambda c: F.substring(c, 1, SHORT).alias("short")
     found = addresses.select("host", "path", F.explode(_expressions(sorted(shapes))).alias("seen"))
     met = found.select("*", short("seen")).join(table.select("*", short("digest")), "short").where("seen = digest")
@@ -102,10 +102,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, words: tuple[str, ...] = BLOC
     address = F.col("row").getField(url)
     split = pages.select(F.struct("*").alias("row")).select("row", host_of(address).alias("host"), path_of(address).alias("path"))
     split = split.withColumns({c: F.coalesce(c, F.lit("")) for c in ("host", "path")})
-    longest = rules.agg(F.max(F.length("address"))).first()[0] or 0
-    start = F.substring("path", 1, longest + 1)  # no rule looks further, so most pages of a site are alike
-    sites = materialize(matched_sites(split.select("host", start.alias("path")).distinct(), rules))
-    sites, _ = broadcast_if_small(sites.select(F.col("host").alias("site"), F.col("path").alias("start"), "rule", F.col("verdict").alias("ruled")))
+    table = materialize(_rule_table(rules))
+    # Lengths of names and paths in use: few, however many rules there are.
+    shapes = [tuple(r) for r in table.select("labels", "letters").distinct().collect()]
+    start = F.substring("path", 1, max((k for _, k in shapes), default=0))  # no rule looks further, so a site's pages are mostly alike
+    sites = materialize(matched_sites(split.select("host", start.alias("path")).distinct(), table, shapes))
+    sites = sites.select(F.col("host").alias("site"), F.col("path").alias("start"), "rule", F.col("verdict").alias("ruled"))
+    sites, _ = broadcast_if_small(sites, MOST_BROADCAST_SITES)
     judged = split.join(sites, (F.col("host") == F.col("site")) & (start == F.col("start")), "left")
     spoken = F.arrays_overlap(F.split("host", "[^a-z0-9]+"), F.lit(list(words)).cast("array<string>"))
     verdict = F.coalesce("ruled", F.when(spoken, BLOCK).otherwise(ALLOW))
