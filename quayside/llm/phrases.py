@@ -38,10 +38,11 @@ FILTER_BITS = 27
 PAGE_BITS = 1 << 16
 
 #: Bytes hashed at a time. Blocks end where no phrase goes on.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
-#: Fingerprints or phrases that a task adds up before it hands them on.
+#: Fingerprints, and phrases, that a task adds up before it hands them on.
 HELD = 1_000_000
+HELD_PHRASES = 250_000
 
 #: Groups that each pick their best phrases before a language's best are picked.
 PICKING_GROUPS = 32
@@ -196,7 +197,7 @@ def frequent_filter(texts: DataFrame, least: int, bits: int) -> np.ndarray:
         return pd.DataFrame({"page": rows["page"].iloc[:1], "bits": [np.packbits(set_bits, bitorder="little").tobytes()]})
 
     pages = np.zeros(((1 << bits) // size, size // 8), np.uint8)
-    for row in places.groupBy("page").applyInPandas(page, "page long, bits binary").toLocalIterator():
+    for row in places.groupBy("page").applyInPandas(page, "page long, bits binary").collect():
         pages[row["page"]] = np.frombuffer(row["bits"], np.uint8)
     return pages.ravel()
 
@@ -236,7 +237,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, bits: int = FI
                     common = np.zeros(len(grams.starts) + 1, bool)
                     common[first] = True
                 count_texts(block, grams, first, length, found, counts)
-            if sum(map(len, held.values())) >= HELD:
+            if sum(map(len, held.values())) >= HELD_PHRASES:
                 yield from handed_on()
         yield from handed_on()
 
