@@ -29,8 +29,9 @@ WINDOW = 13
 #: A document is contaminated if at least one word in this many is hit.
 HIT_SHARE = 20
 
-#: Bytes of benchmark text that one pass over the documents looks for.
-BLOCK_BYTES = 16_000_000
+#: Characters of benchmark text that one pass over the documents looks for. Its
+#: windows take some seventy times as much memory in each worker.
+BLOCK_BYTES = 2_000_000
 
 #: A-Z become lower case, other ASCII characters but a-z and 0-9 end a word.
 LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())

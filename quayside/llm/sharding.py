@@ -81,14 +81,14 @@ def shard_rows(df: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFra
     taken = {"number", "shard", "slot"} & set(df.columns)
     if taken:
         raise ValueError(f"rename these columns first: {sorted(taken)}")
-    stored = materialize(df)
+    stored = materialize(df.select(F.struct("*").alias("row")))
     rows = stored.count()
-    place = number_rows(stored, rows).withColumn("_p", permuted(F.col("number"), rows, seed))
+    place = number_rows(stored, rows).withColumn("place", permuted(F.col("number"), rows, seed))
     return place.select(
-        *df.columns,
+        "row.*",
         "number",
-        (F.col("_p") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_p") / shards).alias("slot"),
+        (F.col("place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("place") / shards).alias("slot"),
     )
 
 

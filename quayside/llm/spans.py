@@ -40,24 +40,40 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def running_totals(lengths: Column) -> Column:
-    """For each place of an integer array the sum of the places before it.
-    Sums run inside blocks first, so very many matches stay cheap."""
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of integers ``combine`` of all values before
+    it, from 0. Blocks are combined by themselves first, so very many stay cheap."""
     empty = F.array().cast("array<int>")
 
     def within(block: Column, start: Column) -> Column:
         state = F.struct(start.alias("at"), empty.alias("out"))
-        add = lambda s, n: F.struct((s["at"] + n).alias("at"), F.concat(s["out"], F.array(s["at"])).alias("out"))
+        add = lambda s, n: F.struct(combine(s["at"], n).alias("at"), F.concat(s["out"], F.array(s["at"])).alias("out"))
         return F.aggregate(block, state, add)
 
     def one_block(state: Column, number: Column) -> Column:
-        done = within(F.slice(lengths, number * BLOCK + 1, F.lit(BLOCK)), state["at"])
+        done = within(F.slice(values, number * BLOCK + 1, F.lit(BLOCK)), state["at"])
         return let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["out"], d["out"]).alias("out")))
 
-    blocks = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int"))
+    blocks = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
     return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), empty.alias("out")), one_block, lambda s: s["out"])
 
 
+def in_blocks(text: Column) -> Column:
+    """The text cut into ``BLOCK`` characters each, so that a place in it is
+    found without counting from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+
+
+def between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text that is cut into ``blocks``."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+    block = lambda at: F.coalesce(F.get(blocks, at), F.lit(""))
+    # Cutting a slice out takes time with the whole array, so near ends do without.
+    near = F.when(last == first, block(first)).otherwise(F.concat(block(first), block(last)))
+    part = F.when(last <= first + 1, near).otherwise(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""))
+    return F.substring(part, start % BLOCK + 1, end - start)
+
+
 def around(blocks: Column, start: Column, end: Column) -> Column:
     """The lower-cased ``CONTEXT`` characters before and after a place in a text
     that is cut into ``blocks``, whatever else was found there."""
@@ -74,7 +90,7 @@ def around(blocks: Column, start: Column, end: Column) -> Column:
 def _scored(kind: Kind, rank: int, values: Column, gaps: Column, blocks: Column) -> Column:
     """The spans of one kind from its matches and the texts around them."""
     lengths = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)), lambda v, g: F.length(v) + F.length(g))
-    joined = F.arrays_zip(values.alias("value"), gaps.alias("gap"), running_totals(lengths).alias("at"))
+    joined = F.arrays_zip(values.alias("value"), gaps.alias("gap"), running(lengths, Column.__add__).alias("at"))
 
     def span(m: Column) -> Column:
         start = m["at"] + F.length(m["gap"])
@@ -105,7 +121,7 @@ def with_spans(documents: DataFrame, kinds: list[Kind]) -> DataFrame:
     # The texts between matches are only cut out where there are matches.
     gaps = [F.when(F.size(f"v{i}") > 0, F.split(text, k.pattern, -1)).alias(f"g{i}") for i, k in zip(names, kinds)]
     matched = reduce(or_, [F.size(f"v{i}") > 0 for i in names])
-    blocks = F.when(matched, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))).alias("blocks")
+    blocks = F.when(matched, in_blocks(text)).alias("blocks")
     df = df.select("*", *gaps, blocks)
     found = [_scored(k, int(i), F.col(f"v{i}"), F.col(f"g{i}"), F.col("blocks")) for i, k in zip(names, kinds)]
     return df.select("row", F.array_sort(F.concat(*found)).alias("spans"))
@@ -123,15 +139,12 @@ def of_kind(spans: Column, *kinds: str) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span, or run of overlapping spans, replaced by the
     name of its first kind, such as ``<EMAIL>``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    ends = F.transform(spans, lambda s: s["end"])
+    placed = F.zip_with(spans, running(ends, F.greatest), lambda s, done: F.struct(done.alias("done"), s["start"], s["kind"]))
+    first = F.filter(placed, lambda p: p["start"] >= p["done"])
 
-    def cut(state: Column, span: Column) -> Column:
-        fresh = F.array(
-            F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-            F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")),
-        )
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], fresh)).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+    def cut(blocks: Column) -> Column:
+        kept = lambda p: F.concat(between(blocks, p["done"], p["start"]), F.lit("<"), F.upper(p["kind"]), F.lit(">"))
+        return F.concat(F.array_join(F.transform(first, kept), ""), between(blocks, F.array_max(ends), F.size(blocks) * BLOCK))
 
-    rest = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(in_blocks(text), cut)).otherwise(text)

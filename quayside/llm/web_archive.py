@@ -24,6 +24,9 @@ RECORDS = (
     "header string, block binary"
 )
 
+# Every pattern that finds a start also finds an end, if need be that of the
+# page, as browsers do. So no part of a broken page is searched twice.
+
 #: Elements whose content is not text of the page. Of a head these are all that
 #: holds text, so it does not matter where the head ends or whether it says so.
 UNSEEN = re.compile(
@@ -31,12 +34,13 @@ UNSEEN = re.compile(
     r"|<(style|template|noscript|title)\b.*?(?:</\1\s*>|(?=</head\s*>|<body\b)|\Z)",
     re.I | re.S,
 )
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|main|aside|pre|blockquote)\b[^>]*>", re.I)
-TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
+BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|main|aside|pre|blockquote)\b[^>]*+(?:>|\Z)", re.I)
+TAG = re.compile(r"<[a-z/!?][^>]*+(?:>|\Z)", re.I)
 BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
 LINES = re.compile(r" ?\n[ \n]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TITLE = re.compile(r"<title\b[^>]*+(?:>|\Z)(.*?)(?:</title|</head|<body|\Z)", re.I | re.S)
+ANCHOR = re.compile(r"<a\b[^>]*+(?:>|\Z)", re.I)
+HREF = re.compile(r"""\bhref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|["']?([^\s>"']+))""", re.I)
 
 
 def digest(data: bytes) -> str:
@@ -80,7 +84,8 @@ def derived(record_id: str | None, uri: str | None, date: str | None, block: byt
     if is_html:
         title = TITLE.search(html)
         about["title"] = unescape(title[1]).strip() if title else None
-        about["links"] = [unescape("".join(m)) for m in LINK.findall(html)]
+        links = (HREF.search(tag) for tag in ANCHOR.findall(html))
+        about["links"] = [unescape("".join(m.groups(""))) for m in links if m]
     payload = digest(body)
     made = [("metadata", "application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace"))]
     if html is not None:
