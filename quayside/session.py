@@ -38,21 +38,24 @@ def local_scratch(master: str) -> str:
     return tempfile.mkdtemp(prefix="quayside-")
 
 
+#: The scratch root of each application that has used one.
+_ROOTS: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is a fresh folder made and registered.
+    It is the cluster's ``spark.checkpoint.dir``, or the checkpoint folder that
+    the application has chosen. Only when there is neither (a local run) is a
+    fresh folder made.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        root = local_scratch(spark.sparkContext.master)
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    if sc.applicationId not in _ROOTS:
+        chosen = sc._jsc.sc().getCheckpointDir()
+        root = spark.conf.get(CHECKPOINT_CONF, None) or (chosen.get() if chosen.isDefined() else local_scratch(sc.master))
+        sc.setCheckpointDir(root)
+        _ROOTS[sc.applicationId] = root
+    return _ROOTS[sc.applicationId]
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
@@ -27,10 +26,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quayside-test-"))
-    yield session
+    yield local_session(cores=4, shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
