@@ -1,0 +1,71 @@
+"""Unions of polygons against JTS from Spark's classpath."""
+
+from __future__ import annotations
+
+import math
+import random
+
+import pytest
+from test_spatial import _jts, _outlines
+
+from quayside.functions import geometry as geo
+from quayside.operators.union import union_by_group
+
+
+def star(rng: random.Random, x: float, y: float, corners: int) -> list[tuple[float, float]]:
+    angles = sorted(rng.uniform(0, 2 * math.pi) for _ in range(corners))
+    return [(x + r * math.cos(a), y + r * math.sin(a)) for a in angles for r in [rng.uniform(0.02, 0.06)]]
+
+
+def test_unions_of_many_shapes(spark):
+    rng = random.Random(4)
+    groups = {}
+    for g in range(60):  # stars that cross each other, on both sides of the equator
+        groups[g] = [star(rng, 10 + rng.uniform(0, 0.08), -0.04 + rng.uniform(0, 0.08), 12) for _ in range(2 + g % 4)]
+    square = lambda x, y, s=1.0: [(x, y), (x + s, y), (x + s, y + s), (x, y + s)]
+    groups[100] = [square(0, 0), square(1, 0), square(1, 1)]  # common sides
+    groups[101] = [square(0, 0), square(1, 1)]  # a common corner
+    groups[102] = [square(0, 0, 3), square(1, 1)]  # one inside the other
+    groups[103] = [square(5, 5), square(5, 5), square(8, 8)]  # twice the same, one apart
+    groups[104] = [[(0, 0), (3, 0), (3, 1), (0, 1)], [(0, 2), (3, 2), (3, 3), (0, 3)], [(0, 0), (1, 0), (1, 3), (0, 3)], [(2, 0), (3, 0), (3, 3), (2, 3)]]
+    groups[105] = [[(0, 0), (4, 2), (0, 2)], [(2, 1), (4, 0), (4, 2)]]  # a corner on a slanted side
+    groups[106] = [square(2, 2)]
+    rows = [(g, s) for g, shapes in groups.items() for s in shapes]
+    df = _outlines(spark, dict(enumerate(s for _, s in rows)), "n")
+    numbers = spark.createDataFrame([(i, g) for i, (g, _) in enumerate(rows)], "n long, label long")
+    got = {r["label"]: r.asDict(recursive=True)["geometry"] for r in union_by_group(df.join(numbers, "n"), "label").collect()}
+    shapes = {r["n"]: _jts(spark, r.asDict(recursive=True)["geometry"]) for r in df.collect()}
+    assert set(got) == set(groups)
+    for g in groups:
+        want = None
+        for i, (label, _) in enumerate(rows):
+            if label == g:
+                want = shapes[i] if want is None else want.union(shapes[i])
+        assert _jts(spark, got[g]).symDifference(want).getArea() <= 1e-6 * want.getArea(), g
+    assert len(got[104]["parts"][0]) == 2
+
+
+def test_slanted_neighbours_leave_no_gaps(spark):
+    """Rows of rectangles with a common side each, turned by any angle."""
+    rng = random.Random(3)
+    rings, labels, want = {}, [], {}
+    for g in range(200):
+        turn, east, north, x = rng.uniform(0, 3), rng.uniform(-90, 90), rng.uniform(-60, 60), 0.0
+        for _ in range(3):
+            w, h, y = rng.uniform(0.005, 0.03), rng.uniform(0.005, 0.03), rng.uniform(-0.004, 0.004)
+            corners = [(x, y), (x + w, y), (x + w, y + h), (x, y + h)]
+            labels.append((len(rings), g))
+            rings[len(rings)] = [(east + a * math.cos(turn) - b * math.sin(turn), north + a * math.sin(turn) + b * math.cos(turn)) for a, b in corners]
+            x, want[g] = x + w, want.get(g, 0) + w * h
+    members = _outlines(spark, rings, "n").join(spark.createDataFrame(labels, "n long, label long"), "n")
+    areas = union_by_group(members, "label").select("label", geo.area("geometry").alias("area")).collect()
+    assert {r["label"]: r["area"] for r in areas} == {g: pytest.approx(a, rel=1e-6) for g, a in want.items()}
+
+
+def test_detailed_rings_use_many_tasks(spark):
+    n = 10_000
+    circle = lambda x: [(x + 0.5 * math.cos(2 * math.pi * i / n), 0.5 * math.sin(2 * math.pi * i / n)) for i in range(n)]
+    got = union_by_group(_outlines(spark, {1: circle(0.0), 2: circle(0.3)}).selectExpr("1L label", "geometry"), "label").first()
+    area = _jts(spark, got.asDict(recursive=True)["geometry"]).getArea()
+    lens = 2 * 0.25 * math.acos(0.3) - 0.15 * math.sqrt(1 - 0.09)
+    assert abs(area - (math.pi / 2 - lens)) < 1e-5
