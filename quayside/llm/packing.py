@@ -38,7 +38,11 @@ from quayside.operators.sizing import materialize
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-GROUPS = 1024
+
+#: Groups of large lengths. Fewer make a shorter plan and waste more by rounding
+#: up: 256 cost one sequence in a thousand against exact lengths.
+GROUPS = 256
+
 #: Lengths up to this share of the capacity are small.
 SMALL_SHARE = 1 / 4
 

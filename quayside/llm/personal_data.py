@@ -155,4 +155,5 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.size(of_kind(spans, k)).cast("long").alias(f"n_{k}") for k in BASE],
         F.sha2(listed(of_kind(spans, *BASE)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
+        F.transform(spans, lambda s: s["score"]).alias("scores"),
     )

@@ -1,9 +1,11 @@
 """Secrets in texts: assignments, access keys, long hexadecimal strings, and
 strings that look random.
 
-Two character Markov models, one of secrets and one of ordinary words, are
+Two character Markov models, one of secrets and one of ordinary strings, are
 counted from labelled samples. A long string whose transitions are much
 likelier under the first model than under the second is reported as random.
+Ordinary strings are the words of the documents and what people make of words:
+names with underscores or hyphens, dated paths, and rulers.
 Everything runs as Spark SQL expressions; only the two bounded tables of
 transition counts reach the driver.
 """
@@ -30,6 +32,9 @@ PRIOR = 10.0
 #: Observations that the frequency of single characters counts for.
 BACKOFF = 5.0
 
+#: Length of a ruler, such as a row of hyphens.
+RULER = 30
+
 #: Documents from which labelled samples are taken, at most.
 SAMPLE_DOCUMENTS = 5_000
 
@@ -48,13 +53,26 @@ BASE = tuple(kind.name for kind in BASE_KINDS)
 
 def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``(value, secret)`` from at most ``max_documents`` documents: what the
-    fixed patterns find is secret, words of letters alone are not."""
+    fixed patterns find is secret; words, and names and paths made of two
+    neighbouring words, are not."""
     ids = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = documents.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
     found = with_spans(sample, BASE_KINDS).select(F.explode("spans").alias("span"))
     secrets = found.select(F.regexp_extract("span.value", "[A-Za-z0-9+/_=-]+$", 0).alias("value"), F.lit(True).alias("secret"))
-    words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{4,}\b"), F.lit(0))).alias("value"))
-    return secrets.union(words.select("value", F.lit(False)))
+    words = sample.select(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{4,}\b"), F.lit(0)).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), identifiers)
+    rulers = F.array(*[F.repeat(F.lit(c), F.lit(RULER)) for c in "-=_+/"])
+    ordinary = words.select(F.explode(F.concat("words", F.flatten(pairs), rulers)).alias("value"))
+    return secrets.union(ordinary.where("value is not null").select("value", F.lit(False)))
+
+
+def identifiers(one: Column, other: Column) -> Column:
+    """Names and paths as people form them from two words, with numbers as they
+    occur in dates and versions; nulls if a word is missing."""
+    number = F.pmod(F.xxhash64(one, other), F.lit(3650))
+    day = F.date_format(F.date_add(F.lit("2015-01-01").cast("date"), number.cast("int")), "yyyy/MM/dd")
+    joined = [F.concat(one, F.lit(sep), other) for sep in "_-/"]
+    return F.array(*joined, F.concat(one, F.initcap(other)), F.concat(F.lit("/"), day, F.lit("/"), one, F.lit("-"), other), F.concat(one, F.lit("_v"), (number % 20).cast("string")))
 
 
 def transition_ratios(samples: DataFrame) -> list[float]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.corpus import read_corpus
 from quayside.llm.hashed_text import TextModel, fit_on, logit_column
-from quayside.operators.sizing import materialize
+from quayside.operators.sizing import broadcast_if_small, materialize
 
 #: A document is kept from this posterior probability on.
 KEEP_FROM = 0.5
@@ -23,6 +23,9 @@ KEEP_FROM = 0.5
 #: Bounds of how many documents the prior of a site may count for.
 LEAST_STRENGTH, MOST_STRENGTH = 10.0, 10_000.0
 
+#: Rates of paths that are sent to all executors, at most.
+MOST_BROADCAST_SITES = 200_000
+
 
 def acceptable() -> Column:
     """The label to learn: good quality and not toxic."""
@@ -34,16 +37,22 @@ def _odds(rate: Column) -> Column:
 
 
 def prior_strength(sites: DataFrame) -> float:
-    """How many documents the level above counts for, from the spread of the
-    sites' rates (``n`` documents, ``s`` the sum of their probabilities) that
-    chance within a site does not explain."""
-    total = sites.agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.count("*").alias("sites")).first()
+    """How many documents the level above counts for. ``sites`` has ``n``
+    documents, the sum ``s`` of their probabilities and the rate ``above`` of
+    the site that each is part of. Told from how far sites of one and the same
+    site above differ beyond what chance within them explains."""
+    chance = F.col("above") * (1 - F.col("above"))
+    total = sites.agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("sites"),
+        F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - F.col("above"), 2)).alias("spread"),
+        F.sum(chance).alias("by_chance"),
+        F.sum(F.col("n") * chance).alias("within"),
+    ).first()
     if not total["n"] or total["sites"] < 2:
         return LEAST_STRENGTH
-    mean = total["s"] / total["n"]
-    spread = sites.agg(F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - mean, 2))).first()[0] / total["n"]
-    between = spread - mean * (1 - mean) * total["sites"] / total["n"]
-    strength = mean * (1 - mean) / between - 1 if between > 0 else MOST_STRENGTH
+    between = (total["spread"] - total["by_chance"]) / total["n"]
+    strength = total["within"] / total["n"] / between - 1 if between > 0 else MOST_STRENGTH
     return min(MOST_STRENGTH, max(LEAST_STRENGTH, strength))
 
 
@@ -55,14 +64,18 @@ def site_rates(scored: DataFrame) -> DataFrame:
     hosts = materialize(paths.groupBy("host").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
     total = hosts.agg((F.sum("s") + 1).alias("s"), (F.sum("n") + 2).alias("n")).first()
     mean = (total["s"] or 1.0) / (total["n"] or 2)
-    over_hosts, over_paths = prior_strength(hosts), prior_strength(paths)
+    over_hosts = prior_strength(hosts.withColumn("above", F.lit(mean)))
+    over_paths = prior_strength(paths.join(hosts.select("host", (F.col("s") / F.col("n")).alias("above")), "host"))
     host_rates = hosts.select("host", ((F.col("s") + over_hosts * mean) / (F.col("n") + over_hosts)).alias("rate"))
     path_rate = (F.col("s") + over_paths * F.col("rate")) / (F.col("n") + over_paths)
     return paths.join(host_rates, "host").select("host", "path", (_odds(path_rate) - _odds(F.lit(mean))).alias("shift"))
 
 
 def with_verdict(scored: DataFrame, rates: DataFrame) -> DataFrame:
-    """Adds ``posterior`` and ``kept`` to rows with ``host``, ``path`` and ``evidence``."""
+    """Adds ``posterior`` and ``kept`` to rows with ``host``, ``path`` and
+    ``evidence``. The rates go to the rows unless there are very many of them,
+    so texts stay where they are."""
+    rates, _ = broadcast_if_small(materialize(rates), MOST_BROADCAST_SITES)
     posterior = 1 / (1 + F.exp(-(F.col("evidence") + F.col("shift"))))
     return scored.join(rates, ["host", "path"]).withColumn("posterior", posterior).withColumn("kept", posterior >= KEEP_FROM)
 

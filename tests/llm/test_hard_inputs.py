@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import string
 import time
 
 import pytest
 from llm.rows import documents
+from pyspark.sql import functions as F
 
-from quayside.llm import personal_data, sharding, web_archive
+from quayside.llm import personal_data, secret_scan, sharding, site_quality, web_archive
 
 
 @pytest.mark.parametrize("part", ["<a ", "<title>", "<title ", "<p ", "<a href=", "<a href=\"", "<!--", "<script", "</script ", "<style>", "href=' "])
@@ -44,3 +47,28 @@ def test_shards_keep_columns_of_any_name(spark):
     got = sharding.shard_rows(df, 4)
     assert got.columns == [*df.columns, "number", "shard", "slot"]
     assert sorted(tuple(r)[:4] for r in got.collect()) == sorted(map(tuple, df.collect()))
+
+
+def test_ordinary_names_are_not_secrets(spark):
+    """The documents train both models; the secrets in them are made up."""
+    rng = random.Random(6)
+    words = "shipping container harbour vessel anchor cargo manifest terminal customs pilot inspection tonnage".split()
+    texts = [" ".join(rng.choice(words) for _ in range(60)) + f" token={''.join(rng.choices(string.ascii_letters + string.digits, k=32))}" for _ in range(200)]
+    ordinary = [
+        "-" * 60, "=" * 40, "https://example.org/2024/03/17/harbour-inspection-report", "container_manifest_terminal_v2",
+        "vessel-cargo-inspection-customs", "CargoTonnageInspectionTerminal",
+    ]
+    secrets = ["q7ZkV0bRt81LxN4sPwMdc2Yh", "Zx81kQv0LmN4tRw7PsYd3HgB"]
+    found = secret_scan.find_secrets(documents(spark, [*texts, *ordinary, *secrets])).select("row.doc_id", F.expr("exists(spans, s -> s.kind = 'random')").alias("random"))
+    got = {r["doc_id"]: r["random"] for r in found.collect()}
+    assert [got[len(texts) + i] for i in range(len(ordinary) + len(secrets))] == [False] * len(ordinary) + [True] * len(secrets)
+
+
+def test_paths_lean_on_their_host_as_far_as_its_paths_agree(spark):
+    """Hosts differ much, paths within a host not at all: a new path is judged
+    like its host."""
+    rows = [(h, f"p{p}", 4.0 if h < "e" else -4.0) for h in "abcdefgh" for p in range(20) for _ in range(20)] + [("a", "new", -4.0), ("h", "new", 4.0)]
+    rates = site_quality.site_rates(spark.createDataFrame(rows, "host string, path string, evidence double"))
+    shifts = {(r["host"], r["path"]): r["shift"] for r in rates.collect()}
+    assert shifts["a", "new"] > 0.9 * shifts["a", "p1"] > 0
+    assert shifts["h", "new"] < 0.9 * shifts["h", "p1"] < 0
