@@ -32,6 +32,9 @@ PRIOR = 10.0
 #: Observations that the frequency of single characters counts for.
 BACKOFF = 5.0
 
+#: Names are made of every so many neighbouring words of a sample document.
+EACH_PAIR = 16
+
 #: Length of a ruler, such as a row of hyphens.
 RULER = 30
 
@@ -60,15 +63,16 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
     found = with_spans(sample, BASE_KINDS).select(F.explode("spans").alias("span"))
     secrets = found.select(F.regexp_extract("span.value", "[A-Za-z0-9+/_=-]+$", 0).alias("value"), F.lit(True).alias("secret"))
     words = sample.select(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{4,}\b"), F.lit(0)).alias("words"))
-    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), identifiers)
+    places = F.when(F.size("words") > 1, F.sequence(F.lit(1), F.size("words") - 1, F.lit(EACH_PAIR))).otherwise(F.array().cast("array<int>"))
+    pairs = F.transform(places, lambda i: identifiers(F.get("words", i - 1), F.get("words", i)))
     rulers = F.array(*[F.repeat(F.lit(c), F.lit(RULER)) for c in "-=_+/"])
     ordinary = words.select(F.explode(F.concat("words", F.flatten(pairs), rulers)).alias("value"))
-    return secrets.union(ordinary.where("value is not null").select("value", F.lit(False)))
+    return secrets.union(ordinary.select("value", F.lit(False)))
 
 
 def identifiers(one: Column, other: Column) -> Column:
     """Names and paths as people form them from two words, with numbers as they
-    occur in dates and versions; nulls if a word is missing."""
+    occur in dates and versions."""
     number = F.pmod(F.xxhash64(one, other), F.lit(3650))
     day = F.date_format(F.date_add(F.lit("2015-01-01").cast("date"), number.cast("int")), "yyyy/MM/dd")
     joined = [F.concat(one, F.lit(sep), other) for sep in "_-/"]
