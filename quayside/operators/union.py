@@ -1,202 +1,238 @@
 """Planar polygon union per group, for merging overlapping ports.
 
-Spark has no polygon union, so the outlines are overlaid edge by edge:
-
-1. edges of a group meet on a grid of tiles and are cut where another one
-   crosses, touches or lies on them;
-2. a piece belongs to the union's outline if exactly one of its two sides is
-   inside some member. Each member's edges at the piece's height are counted for
-   that (even-odd rule, so holes count as outside);
-3. only these pieces come together per group, where they are joined into rings.
-
-So neither a task nor a row ever holds all edges of a group, and a group of two
-detailed outlines uses as many tasks as many small groups do. A group of one
-polygon is passed on as it is.
+Spark has no polygon union, so each group of overlapping polygons (a few
+ports; groups come from the overlap graph and run in parallel) is unioned
+in a grouped-map pandas function:
+
+1. all ring edges of the group are split where they meet another edge
+   (crossings, touching endpoints and collinear overlaps);
+2. a piece lies on the union's boundary when exactly one of two points just
+   left and right of its midpoint is inside some member (even-odd rule, so
+   holes count as outside); it is oriented with the union on its left and
+   coincident copies are kept once;
+3. pieces are chained into rings; anticlockwise rings are outlines, the
+   clockwise ones holes, each hole going to the smallest outline holding it.
+
+The result is a Polygon or MultiPolygon in the project's geometry struct.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-from operator import or_
+import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import geometry as geo
-from quayside.operators.sizing import materialize
-from quayside.operators.spatial import explode_box_tiles, split_segments
 from quayside.schemas import GEOMETRY
 
-#: Side of a tile on which edges meet, in degrees.
-TILE = 0.05
-#: Points this near to each other, in degrees, are one corner.
-NEAR = 1e-9
-#: Distance from a piece at which its two sides are tested, in degrees.
-ASIDE = 1e-7
-
-POINT = "struct<t:double,x:double,y:double>"
-
-
-def _cuts(a: Column, b: Column) -> Column:
-    """Where edge ``b`` meets edge ``a``: points with their place ``t`` (0 to 1)
-    along ``a``. A corner of either edge stands for all points near it, so both
-    edges are cut at the very same point."""
-    ax, ay, bx, by = a["x1"], a["y1"], b["x1"], b["y1"]
-    adx, ady, bdx, bdy = a["x2"] - ax, a["y2"] - ay, b["x2"] - bx, b["y2"] - by
-    a_long, b_long = F.hypot(adx, ady), F.hypot(bdx, bdy)
-    cross = adx * bdy - ady * bdx
-    slanted = F.abs(cross) > 1e-14 * a_long * b_long
-    t = ((bx - ax) * bdy - (by - ay) * bdx) / cross
-    u = ((bx - ax) * ady - (by - ay) * adx) / cross
-    near_a, near_b = F.lit(NEAR) / a_long, F.lit(NEAR) / b_long
-    meets = slanted & (t >= -near_a) & (t <= 1 + near_a) & (u >= -near_b) & (u <= 1 + near_b)
-    point = lambda at, x, y: F.struct(at.alias("t"), x.alias("x"), y.alias("y"))
-    crossing = (
-        F.when(F.abs(u) <= near_b, point(t, bx, by))
-        .when(F.abs(u - 1) <= near_b, point(t, b["x2"], b["y2"]))
-        .when((ax < bx) | ((ax == bx) & (ay <= by)), point(t, ax + t * adx, ay + t * ady))
-        .otherwise(point(t, bx + u * bdx, by + u * bdy))
-    )
-    corners = []
-    for x, y in ((bx, by), (b["x2"], b["y2"])):
-        off = F.abs((x - ax) * ady - (y - ay) * adx) / a_long
-        along = ((x - ax) * adx + (y - ay) * ady) / (a_long * a_long)
-        corners.append(F.when(~slanted & (off <= NEAR), point(along, x, y)))
-    inner = lambda p: (p["t"] > near_a) & (p["t"] < 1 - near_a)
-    return F.filter(F.array(F.when(meets, crossing), *corners), lambda p: p.isNotNull() & inner(p))
-
-
-def _pieces(edges: DataFrame) -> DataFrame:
-    """``(group, x1, y1, x2, y2)``: the edges ``(group, member, number, e)`` cut
-    where others of their group meet them, pieces that coincide once."""
-    parts = split_segments(edges.select("*", "e.*"), TILE)
-    box = F.struct(
-        F.least("x1", "x2").alias("xmin"), F.least("y1", "y2").alias("ymin"),
-        F.greatest("x1", "x2").alias("xmax"), F.greatest("y1", "y2").alias("ymax"),
-    )
-    placed = explode_box_tiles(parts, box, TILE, pad=10 * NEAR).select("group", "_tr", "_tc", "member", "number", "e").distinct()
-    others = placed.select("group", "_tr", "_tc", F.col("e").alias("other"))
-    apart = [
-        F.least(f"{a}.{v}1", f"{a}.{v}2") > F.greatest(f"{b}.{v}1", f"{b}.{v}2") + 10 * NEAR
-        for v in "xy" for a, b in (("e", "other"), ("other", "e"))
-    ]
-    # An edge meets itself too, which cuts nothing but keeps it in the result.
-    met = placed.join(others, ["group", "_tr", "_tc"]).where(~reduce(or_, apart)).select("group", "member", "number", "e", _cuts(F.col("e"), F.col("other")).alias("cuts"))
-    cuts = F.flatten(F.collect_set("cuts"))
-    ends = lambda t, x, y: F.struct(F.lit(t).alias("t"), F.col(x).alias("x"), F.col(y).alias("y"))
-    points = F.array_sort(F.concat(F.array(ends(0.0, "e.x1", "e.y1"), ends(1.0, "e.x2", "e.y2")).cast(f"array<{POINT}>"), "cuts"))
-    lines = met.groupBy("group", "member", "number", "e").agg(cuts.alias("cuts")).select("group", points.alias("p"))
-    steps = F.zip_with(F.slice("p", F.lit(1), F.size("p") - 1), F.slice("p", F.lit(2), F.size("p")), lambda a, b: F.struct(a.dropFields("t").alias("a"), b.dropFields("t").alias("b")))
-    cut = lines.select("group", F.inline(steps)).where(F.hypot(F.col("b.x") - F.col("a.x"), F.col("b.y") - F.col("a.y")) > NEAR)
-    # From here on a piece runs from its lower left end, whichever way its edge ran.
-    turned = cut.select("group", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    corners = F.array(*[F.round(F.col(c) / NEAR) for c in ("a.x", "a.y", "b.x", "b.y")]).alias("corners")
-    once = turned.groupBy("group", corners).agg(F.min(F.struct("a", "b")).alias("s"))
-    return once.select("group", *[F.col(f"s.{end}.{v}").alias(f"{v}{i}") for i, end in ((1, "a"), (2, "b")) for v in "xy"])
-
-
-def _outline(pieces: DataFrame, edges: DataFrame) -> DataFrame:
-    """The pieces with the inside of some member on one side alone, turned so
-    that it lies on their left."""
-    band = lambda y: F.floor((y + 90) / TILE).cast("long")
-    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
-    aside = F.lit(ASIDE) / F.hypot(dx, dy)
-    mx, my = (F.col("x1") + F.col("x2")) / 2, (F.col("y1") + F.col("y2")) / 2
-    tested = pieces.select(
-        "group", F.struct("x1", "y1", "x2", "y2").alias("s"), band(my).alias("band"),
-        (mx - aside * dy).alias("lx"), (my + aside * dx).alias("ly"), (mx + aside * dy).alias("rx"), (my - aside * dx).alias("ry"),
-    )
-    low, high = F.least("e.y1", "e.y2") - 2 * ASIDE, F.greatest("e.y1", "e.y2") + 2 * ASIDE
-    crossed = edges.where("e.y1 <> e.y2").select("group", "member", "e", F.explode(F.sequence(band(low), band(high))).alias("band"))
-    odd = lambda x, y: (F.sum(geo.crosses_ray(F.col("e"), F.col(x), F.col(y)).cast("int")) % 2 == 1)
-    sides = tested.join(crossed, ["group", "band"]).groupBy("group", "s", "member").agg(odd("lx", "ly").alias("left"), odd("rx", "ry").alias("right"))
-    kept = sides.groupBy("group", "s").agg(F.max("left").alias("left"), F.max("right").alias("right")).where("left <> right")
-    start, end = (F.struct(F.col(f"s.x{i}").alias("x"), F.col(f"s.y{i}").alias("y")) for i in (1, 2))
-    return kept.select("group", F.inline(F.array(F.when(F.col("left"), F.struct(start.alias("a"), end.alias("b"))).otherwise(F.struct(end.alias("a"), start.alias("b"))))))
-
-
-def _corner(p: np.ndarray) -> tuple[int, int]:
-    return round(p[0] / NEAR), round(p[1] / NEAR)
-
-
-def joined_rings(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Rings of the directed pieces, the union on their left. Where several
-    pieces leave a corner the sharpest right turn is taken, which keeps rings
-    that touch apart."""
-    leaving: dict[tuple[int, int], list[int]] = {}
-    for i, p in enumerate(starts):
-        leaving.setdefault(_corner(p), []).append(i)
-
-    def turn(came: int, goes: int) -> float:
-        u, v = ends[came] - starts[came], ends[goes] - starts[goes]
-        return math.atan2(u[0] * v[1] - u[1] * v[0], u @ v)
-
-    rings, used = [], np.zeros(len(starts), bool)
-    for first in range(len(starts)):
-        if used[first]:
+_KEY_DIGITS = 9
+# An edge's end this near to another edge, in degrees, lies on it.
+_NEAR = 1e-9
+_SIDE_EPS = 1e-9
+# Edges or points compared with all edges of a group at a time.
+_BLOCK = 256
+
+
+def _rings_of(geometry) -> list[np.ndarray]:
+    """Closed rings of a geometry value (dict or Row) as (n, 2) arrays."""
+    rings = []
+    parts = geometry["parts"] if geometry is not None else None
+    for part in parts if parts is not None else []:
+        for ring in part if part is not None else []:
+            if ring is None or len(ring) == 0:
+                continue
+            pts = np.array([[v["x"], v["y"]] for v in ring], dtype=float)
+            if not np.array_equal(pts[0], pts[-1]):
+                pts = np.vstack([pts, pts[:1]])
+            if len(pts) >= 4:
+                rings.append(pts)
+    return rings
+
+
+def _edges(rings: list[np.ndarray]) -> np.ndarray:
+    if not rings:
+        return np.zeros((0, 4))
+    return np.vstack([np.hstack([r[:-1], r[1:]]) for r in rings])
+
+
+def _inside(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Even-odd test of each point against one polygon's edges."""
+    x1, y1, x2, y2 = edges.T
+    out = np.zeros(len(points), dtype=bool)
+    for lo in range(0, len(points), _BLOCK):
+        px, py = points[lo : lo + _BLOCK, 0:1], points[lo : lo + _BLOCK, 1:2]
+        k, e = np.nonzero((y1 > py) != (y2 > py))
+        right = px[k, 0] < x1[e] + (py[k, 0] - y1[e]) * (x2[e] - x1[e]) / (y2[e] - y1[e])
+        out[lo : lo + _BLOCK] = np.bincount(k[right], minlength=len(px)) % 2 == 1
+    return out
+
+
+def _neighbours(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different edges whose boxes meet."""
+    low = np.minimum(edges[:, 0:2], edges[:, 2:4]) - 10 * _NEAR
+    high = np.maximum(edges[:, 0:2], edges[:, 2:4]) + 10 * _NEAR
+    found = []
+    for lo in range(0, len(edges), _BLOCK):
+        block = slice(lo, lo + _BLOCK)
+        meet = (low[block, None, 0] <= high[None, :, 0]) & (low[None, :, 0] <= high[block, None, 0])
+        meet &= (low[block, None, 1] <= high[None, :, 1]) & (low[None, :, 1] <= high[block, None, 1])
+        i, j = np.nonzero(meet)
+        found.append(np.stack((i + lo, j))[:, i + lo != j])
+    i, j = np.concatenate(found, axis=1)
+    return i, j
+
+
+def _split_params(edges: np.ndarray) -> list[list[float]]:
+    """Per edge, the parameters in (0, 1) where other edges meet it."""
+    cuts: list[list[float]] = [[] for _ in edges]
+    p, d = edges[:, 0:2], edges[:, 2:4] - edges[:, 0:2]
+    cross = lambda v, w: v[:, 0] * w[:, 1] - v[:, 1] * w[:, 0]
+    length = np.sqrt(np.maximum((d * d).sum(axis=1), 1e-300))
+    i, j = _neighbours(edges)
+    denom = cross(d[i], d[j])
+    slanted = np.abs(denom) > 1e-14 * length[i] * length[j]
+
+    a, b = i[slanted], j[slanted]
+    t = cross(p[b] - p[a], d[b]) / denom[slanted]
+    u = cross(p[b] - p[a], d[a]) / denom[slanted]
+    near_a, near_b = _NEAR / length[a], _NEAR / length[b]
+    meet = (t >= -near_a) & (t <= 1 + near_a) & (u >= -near_b) & (u <= 1 + near_b)
+    for k, at in zip(a[meet], t[meet]):
+        cuts[k].append(float(at))
+
+    # Collinear overlaps: endpoints of one edge lying on the other.
+    a, b = i[~slanted], j[~slanted]
+    for end in (edges[b, 0:2], edges[b, 2:4]):
+        w = end - p[a]
+        on = np.abs(cross(w, d[a])) / length[a] <= 1e-12 * np.maximum(1.0, np.abs(p[a]).max(axis=1, initial=0))
+        on &= length[a] > 1e-150
+        for k, at in zip(a[on], (w[on] * d[a[on]]).sum(axis=1) / length[a[on]] ** 2):
+            cuts[k].append(float(at))
+    return cuts
+
+
+def _key(x: float, y: float) -> tuple[float, float]:
+    return (round(x, _KEY_DIGITS), round(y, _KEY_DIGITS))
+
+
+def union_polygons(geometries: list) -> dict | None:
+    """Union of a list of geometry values as a geometry dict (None if the
+    union is empty)."""
+    members = [_rings_of(g) for g in geometries]
+    member_edges = [_edges(r) for r in members]
+    edges = np.vstack([e for e in member_edges if len(e)]) if any(len(e) for e in member_edges) else np.zeros((0, 4))
+    if len(edges) == 0:
+        return None
+    cuts = _split_params(edges)
+    pieces = []
+    for k, e in enumerate(edges):
+        ts = sorted({0.0, 1.0, *[min(max(c, 0.0), 1.0) for c in cuts[k]]})
+        a = e[0:2]
+        d = e[2:4] - e[0:2]
+        pts = [a + tt * d for tt in ts]
+        pts[-1] = e[2:4]
+        for s, t in zip(pts[:-1], pts[1:]):
+            if _key(*s) != _key(*t):
+                pieces.append((s[0], s[1], t[0], t[1]))
+    pieces = np.array(pieces, dtype=float)
+    mid = (pieces[:, 0:2] + pieces[:, 2:4]) / 2
+    d = pieces[:, 2:4] - pieces[:, 0:2]
+    norm = np.hypot(d[:, 0], d[:, 1])[:, None]
+    left_n = np.hstack([-d[:, 1:2], d[:, 0:1]]) / norm
+    eps = _SIDE_EPS * max(1.0, float(np.abs(edges).max()))
+    left_pts, right_pts = mid + eps * left_n, mid - eps * left_n
+    in_left = np.zeros(len(pieces), dtype=bool)
+    in_right = np.zeros(len(pieces), dtype=bool)
+    for me in member_edges:
+        in_left |= _inside(left_pts, me)
+        in_right |= _inside(right_pts, me)
+    keep = in_left != in_right
+    flip = keep & in_right
+    pieces = pieces[keep]
+    flip = flip[keep]
+    pieces[flip] = pieces[flip][:, [2, 3, 0, 1]]
+
+    # Chain pieces into rings (union interior on the left of each piece).
+    outgoing: dict[tuple, list[int]] = {}
+    seen = set()
+    uniq = []
+    for row in pieces:
+        k = (_key(row[0], row[1]), _key(row[2], row[3]))
+        if k not in seen:
+            seen.add(k)
+            uniq.append(row)
+    pieces = np.array(uniq)
+    for idx, row in enumerate(pieces):
+        outgoing.setdefault(_key(row[0], row[1]), []).append(idx)
+    used = np.zeros(len(pieces), dtype=bool)
+    rings = []
+    for start in range(len(pieces)):
+        if used[start]:
             continue
-        ring, at, home = [starts[first]], first, _corner(starts[first])
+        ring = [pieces[start][0:2]]
+        cur = start
+        first_key = _key(pieces[start][0], pieces[start][1])
         while True:
-            used[at] = True
-            ring.append(ends[at])
-            if _corner(ends[at]) == home:
+            used[cur] = True
+            end = pieces[cur][2:4]
+            ring.append(end)
+            end_key = _key(end[0], end[1])
+            if end_key == first_key:
                 break
-            onward = [i for i in leaving.get(_corner(ends[at]), []) if not used[i]]
-            if not onward:
-                raise ValueError(f"the outline of a union does not close at {ends[at]}")
-            at = min(onward, key=lambda i, came=at: turn(came, i))
-        ring[-1] = ring[0]
-        if len(ring) >= 4:
+            cands = [c for c in outgoing.get(end_key, []) if not used[c]]
+            if not cands:
+                raise ValueError(f"the outline of a union does not close at {end_key}")
+            if len(cands) > 1:
+                din = pieces[cur][2:4] - pieces[cur][0:2]
+                # Sharpest right turn keeps touching rings apart.
+                def turn(c):
+                    dout = pieces[c][2:4] - pieces[c][0:2]
+                    return np.arctan2(din[0] * dout[1] - din[1] * dout[0], din[0] * dout[0] + din[1] * dout[1])
+                cands.sort(key=turn)
+            cur = cands[0]
+        if len(ring) >= 4 and _key(*ring[0]) == _key(*ring[-1]):
+            ring[-1] = ring[0]
             rings.append(np.array(ring))
-    return rings
-
-
-def _area(ring: np.ndarray) -> float:
-    p = ring - ring[0]
-    return float(np.sum(p[:-1, 0] * p[1:, 1] - p[1:, 0] * p[:-1, 1])) / 2
-
-
-def _holds(ring: np.ndarray, x: float, y: float) -> bool:
-    (x1, y1), (x2, y2) = ring[:-1].T, ring[1:].T
-    k = np.flatnonzero((y1 > y) != (y2 > y))
-    return int((x < x1[k] + (y - y1[k]) * (x2[k] - x1[k]) / (y2[k] - y1[k])).sum()) % 2 == 1
-
-
-def parts_of(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Outlines (they turn left), each with the holes of which it is the
-    smallest outline around them."""
-    parts = sorted(([r] for r in rings if _area(r) > 0), key=lambda part: _area(part[0]))
-    for hole in (r for r in rings if _area(r) < 0):
-        d = hole[1] - hole[0]
-        x, y = (hole[0] + hole[1]) / 2 + ASIDE * np.array([-d[1], d[0]]) / np.hypot(*d)  # just inside the union
-        next(part for part in parts if _holds(part[0], x, y)).append(hole)
-    return parts
+    if not rings:
+        return None
+
+    def signed_area(r):
+        return 0.5 * float(np.sum(r[:-1, 0] * r[1:, 1] - r[1:, 0] * r[:-1, 1]))
+
+    outlines = [r for r in rings if signed_area(r) > 0]
+    holes = [r for r in rings if signed_area(r) < 0]
+    parts = [[o] for o in outlines]
+    for h in holes:
+        # A point just inside the union beside the hole's first piece: it is
+        # strictly within the outline that holds the hole.
+        d0 = h[1] - h[0]
+        probe = ((h[0] + h[1]) / 2 + eps * np.array([-d0[1], d0[0]]) / np.hypot(d0[0], d0[1]))[None, :]
+        best = None
+        for pi_, o in enumerate(outlines):
+            if _inside(probe, _edges([o]))[0] and (best is None or signed_area(o) < signed_area(outlines[best])):
+                best = pi_
+        if best is not None:
+            parts[best].append(h)
+
+    def ring_value(r):
+        return [{"x": float(x), "y": float(y)} for x, y in r]
+
+    parts_value = [[ring_value(r) for r in part] for part in parts]
+    return {"type": "Polygon" if len(parts_value) == 1 else "MultiPolygon", "parts": parts_value}
 
 
 def union_by_group(members: DataFrame, group_col: str, geometry_col: str = "geometry") -> DataFrame:
     """``(group_col, geometry)``: the union of the member geometries of each
-    group as a Polygon or MultiPolygon. Open rings are closed, equal members
-    count once; a group without any area has a null geometry."""
-    shapes = members.select(F.col(group_col).alias("group"), F.col(geometry_col).alias("g")).where("g is not null")
-    shapes = materialize(shapes.withColumn("member", F.xxhash64("g")).dropDuplicates(["group", "member"]))
-    sizes = shapes.groupBy("group").agg(F.count("*").alias("n"), F.first("g").alias("g"))
-    closed = F.transform("g.parts", lambda part: F.transform(part, geo.close_ring))
-    alone = sizes.where("n = 1").select("group", F.struct(F.col("g.type").alias("type"), closed.alias("parts")).cast(GEOMETRY).alias("geometry"))
-
-    several = shapes.join(sizes.where("n > 1").select("group"), "group", "left_semi")
-    edges = materialize(several.select("group", "member", F.posexplode(geo.polygon_edges("g")).alias("number", "e")).where("e.x1 <> e.x2 or e.y1 <> e.y2"))
-
-    def join(pieces: pd.DataFrame) -> pd.DataFrame:
-        corners = lambda c: np.array([(p["x"], p["y"]) for p in pieces[c]])
-        value = lambda ring: [{"x": x, "y": y} for x, y in ring.tolist()]
-        parts = [[value(r) for r in part] for part in parts_of(joined_rings(corners("a"), corners("b")))]
-        return pd.DataFrame({"group": pieces["group"].iloc[:1], "parts": [parts]})
-
-    outline = _outline(_pieces(edges), edges)
-    joined = outline.groupBy("group").applyInPandas(join, "group long, parts array<array<array<struct<x:double,y:double>>>>")
-    kind = F.when(F.size("parts") == 1, "Polygon").otherwise("MultiPolygon")
-    merged = joined.select("group", F.when(F.size("parts") > 0, F.struct(kind.alias("type"), "parts")).cast(GEOMETRY).alias("geometry"))
-    return alone.unionByName(merged).withColumnRenamed("group", group_col)
+    group, one grouped-map task per group. Geometries cross into Python as
+    JSON text, which keeps ragged ring lists intact."""
+    out_schema = f"{group_col} long, geometry_json string"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        geom = union_polygons([json.loads(g) for g in pdf["geometry_json"]])
+        return pd.DataFrame({group_col: [int(pdf[group_col].iloc[0])], "geometry_json": [json.dumps(geom)]})
+
+    packed = members.select(F.col(group_col).cast("long").alias(group_col), F.to_json(geometry_col).alias("geometry_json"))
+    unions = packed.groupBy(group_col).applyInPandas(run, out_schema)
+    return unions.select(group_col, F.from_json("geometry_json", GEOMETRY).alias("geometry"))
