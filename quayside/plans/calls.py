@@ -72,7 +72,7 @@ def stops_in_ports(reports: DataFrame, cover: DataFrame) -> DataFrame:
 def first_stop_per_bucket(stops: DataFrame, every_us: int = BUCKET, scope_cols: list[str] | None = None) -> DataFrame:
     """Per vessel and right-closed bucket ``(s, s + every]`` (s a multiple of
     ``every`` since 1970-01-01), the first stop by time, port id, longitude,
-    latitude. ``scope_cols`` further split the grouping (for instance a day)."""
+    latitude, ship type (a known one first). ``scope_cols`` further split the grouping (for instance a day)."""
     scope_cols = scope_cols or []
     first = F.min(
         F.struct(
@@ -80,6 +80,7 @@ def first_stop_per_bucket(stops: DataFrame, every_us: int = BUCKET, scope_cols:
             "port_id",
             "LONGITUDE",
             "LATITUDE",
+            F.col("SHIPANDCARGOTYPECODE").isNull().alias("untyped"),
             "SHIPANDCARGOTYPECODE",
         )
     ).alias("first")
