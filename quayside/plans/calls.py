@@ -1,9 +1,9 @@
 """Port calls: where each vessel stopped, and each change of port.
 
-Plan: the port cell cover is built from the (small) polygon table, checked
-for size and broadcast when it fits; stationary reports are filtered at the
-Parquet scan (``SOG = 0``, ``h3_cell`` not null) and joined to the cover on the
-cell id; the first stop per vessel and right-closed 5-day bucket is a
+Plan: the port cell cover is built from the polygon table as spans of cells, in
+which the cells that reports come from are looked up; stationary reports are
+filtered at the Parquet scan (``SOG = 0``, ``h3_cell`` not null) and joined to
+these cells; the first stop per vessel and right-closed 5-day bucket is a
 partial (map-side) aggregation; the previous port is a ``lag`` over the
 vessel's bucket rows, which are few per vessel however many reports it has.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions import grid
 from quayside.functions import time as tm
 from quayside.functions.labels import ship_type_label
-from quayside.operators.cover import cover_polygons
+from quayside.operators.cover import cover_spans, span_cells, visited_cells
 from quayside.operators.sizing import stored_once
 from quayside.session import scratch_dir
 from quayside.sources import csv as csv_io
@@ -35,11 +35,12 @@ CALL_COLUMNS = [
 ]
 
 
-def port_cover(polygons: DataFrame, resolution: int = 11) -> DataFrame:
-    """The (port_id, h3_cell) cover, materialized once per application for
-    an unchanged polygon table and broadcast when small enough."""
-    cover, _ = stored_once(polygons, f"cover{resolution}", lambda: cover_polygons(polygons, resolution))
-    return cover
+def port_cover(polygons: DataFrame, resolution: int = 11, reports: DataFrame | None = None) -> DataFrame:
+    """The (port_id, h3_cell) cover; with ``reports``, only of the cells that
+    these come from, which is all that a join with them needs. Its spans are
+    materialized once per application for an unchanged polygon table."""
+    spans = stored_once(polygons, f"cover{resolution}", lambda: cover_spans(polygons, resolution))
+    return span_cells(spans) if reports is None else visited_cells(spans, reports)
 
 
 def reports_per_port(reports: DataFrame, cover: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def reports_per_port(reports: DataFrame, cover: DataFrame) -> DataFrame:
     before they meet the cover; a port without reports has 0 of them."""
     cells = cover.select("port_id", grid.cell_hex_to_long("cell").alias("h3_cell"))
     seen = reports.where("h3_cell is not null").groupBy("h3_cell", "MMSI").agg(F.count("*").alias("reports"))
-    found = cells.join(seen, "h3_cell").groupBy("port_id").agg(F.sum("reports").alias("reports"), F.countDistinct("MMSI").alias("vessels"))
+    # The cover grows with port area and may not be broadcast, however small its source is.
+    found = cells.hint("merge").join(seen, "h3_cell").groupBy("port_id").agg(F.sum("reports").alias("reports"), F.countDistinct("MMSI").alias("vessels"))
     return (
         cells.groupBy("port_id")
         .agg(F.count("*").alias("cells"))
@@ -192,7 +194,7 @@ def ship_type_counts(calls: DataFrame, port_id: int | None = 16, min_count: int
 
 def _calls_from_tables(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return port_calls(t.ais_reports, port_cover(t.port_polygons), **kw)
+    return port_calls(t.ais_reports, port_cover(t.port_polygons, reports=stationary_reports(t.ais_reports)), **kw)
 
 
 def port_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +215,7 @@ def port_calls_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_stop_per_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    stops = stops_in_ports(t.ais_reports, port_cover(t.port_polygons))
+    stops = stops_in_ports(t.ais_reports, port_cover(t.port_polygons, reports=stationary_reports(t.ais_reports)))
     return first_stop_per_bucket(stops)
 
 

@@ -36,7 +36,7 @@ def loading_at_ports(stays: DataFrame, reports: DataFrame) -> DataFrame:
 
 def loading_at_ports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    stays = materialize(berth_stays(t.ais_reports, area_cover(t.port_polygons, anchorage=False)))
+    stays = materialize(berth_stays(t.ais_reports, area_cover(t.port_polygons, anchorage=False, reports=t.ais_reports)))
     return loading_at_ports(stays, t.ais_reports).select(
         "MMSI", "port_id", "arrival", "departure", "draught_before", "draught_after", "cargo"
     )

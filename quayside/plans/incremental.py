@@ -25,7 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import time as tm
-from quayside.plans.calls import CALL_COLUMNS, first_stop_per_bucket, port_changes, port_cover, stops_in_ports, with_previous_port
+from quayside.operators.sizing import materialize
+from quayside.plans.calls import (
+    CALL_COLUMNS, first_stop_per_bucket, port_changes, port_cover, stationary_reports, stops_in_ports, with_previous_port,
+)
 from quayside.session import scratch_dir
 from quayside.sources.tables import Tables
 
@@ -142,7 +145,7 @@ def incremental_port_calls_job(spark: SparkSession, tables_dir: str, runs: int =
     all reports at once."""
     t = Tables(spark, tables_dir)
     reports = t.ais_reports
-    cover = port_cover(t.port_polygons)
+    cover = materialize(port_cover(t.port_polygons, reports=stationary_reports(reports)))
     store = PortCallStore(spark, scratch_dir(spark, "port_call_store"))
     n_days = reports.select(tm.utc_day("TIMESTAMPUTC")).distinct().count()
     per_run = max(1, -(-n_days // runs))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import time as tm
-from quayside.operators.cover import cover_polygons
-from quayside.operators.sizing import stored_once
+from quayside.plans.calls import port_cover
 from quayside.sources.tables import Tables
 
 MOVING_SOG_MIN = 0.5
@@ -49,7 +48,7 @@ def busiest_cells(reports: DataFrame, top: int = 100) -> DataFrame:
 def stops_outside_ports(reports: DataFrame, polygons: DataFrame, min_vessels: int = MIN_VESSELS) -> DataFrame:
     """Cells with stationary reports outside every port cover, visited by at
     least ``min_vessels`` vessels."""
-    port_cells, _ = stored_once(polygons, "port_cells11", lambda: cover_polygons(polygons).select("h3_cell").distinct())
+    port_cells = port_cover(polygons, reports=stationary(reports))
     s = (
         stationary(reports)
         .where((F.col("LATITUDE") != 91) & (F.col("LONGITUDE") != 181))

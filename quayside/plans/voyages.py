@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions import time as tm
 from quayside.operators.sequences import chunk_of, islands, latest_known, with_previous, with_track_length
 from quayside.operators.spatial import points_near_polygons
-from quayside.plans.calls import port_calls, port_cover
+from quayside.plans.calls import port_calls, port_cover, stationary_reports
 from quayside.plans.gazetteer import point_x, point_y
 from quayside.plans.quality import clean_destination
 from quayside.plans.stays import MAX_GAP_US, MIN_REPORTS, ORDER, area_cover
@@ -76,12 +76,12 @@ def calls_against_destination(calls: DataFrame, reports: DataFrame, ports: DataF
 
 def voyages_between_ports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return voyages(t.ais_reports, area_cover(t.port_polygons, anchorage=False))
+    return voyages(t.ais_reports, area_cover(t.port_polygons, anchorage=False, reports=t.ais_reports))
 
 
 def calls_against_destination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    calls = port_calls(t.ais_reports, port_cover(t.port_polygons))
+    calls = port_calls(t.ais_reports, port_cover(t.port_polygons, reports=stationary_reports(t.ais_reports)))
     return calls_against_destination(calls, t.ais_reports, t.port_polygons, t.wpi_ports).select(
         "MMSI", "TIMESTAMPUTC_PORTCALL", "port_id", "prev_port_id", "declared", "as_declared"
     )
