@@ -1,13 +1,18 @@
-"""Per-vessel sliding-window summaries built from panes.
+"""Per-vessel sliding-window summaries.
 
 A window ``[s, s + period)`` (s a multiple of ``every`` since 1970-01-01) is
-the union of ``period / every`` consecutive panes of length ``every``. Reports
-are first reduced to one row per (vessel, pane), and to one per (vessel, pane,
-value) where values are counted or ranked. Windows are dealt into blocks as
-long as a window, so a pane touches two blocks at most: its rows are copied at
-most twice, shuffled by vessel and block, and meet their windows there. No row
-holds a list of values, however many reports a vessel (or a shared transponder
-id) sends.
+the union of ``period / every`` consecutive panes of length ``every``.
+
+What panes can add up is reduced to one row per (vessel, pane) first. Panes are
+dealt into blocks as long as a window, so a pane touches two blocks at most:
+its row is copied at most twice, shuffled by vessel and block, and meets its
+windows there.
+
+Quartiles and distinct counts need the reports themselves. These are dealt into
+blocks twice as long and shuffled once, half of them in two copies; a block's
+windows are then summarised one after the other from its reports, so no report
+is copied per window. A row holds a vessel's reports of three window lengths at
+most, however long its history is.
 """
 
 from __future__ import annotations
@@ -21,9 +26,6 @@ from quayside.functions.labels import NAV_ANCHORED, NAV_MOORED
 PANE = 30 * tm.MINUTE_US
 PERIOD = 6 * tm.HOUR_US
 
-# Histogram kinds: the three angle-like series whose spread is measured.
-KIND_COG, KIND_DRIFT, KIND_ROT = 0, 1, 2
-
 
 def nearest_rank(n: Column, q: float) -> Column:
     """Zero-based rank of the ``q`` quantile among ``n`` sorted values:
@@ -67,62 +69,6 @@ def _to_windows(panes: DataFrame, scope_cols: list[str], period_us: int, every_u
 COUNTED = {"number_of_h3_cells": "h3_cell", "draught_count": "MAXDRAUGHT", "destination_count": "DESTINATION"}
 
 
-def distinct_counts(reports: DataFrame, scope_cols: list[str], period_us: int, every_us: int) -> DataFrame:
-    """Exact numbers of distinct values per window: grouped by value first,
-    then counted."""
-    keys = ["MMSI", *scope_cols]
-    alone = F.array(*[
-        F.struct(F.lit(name).alias("name"), *[(F.col(c) if c == column else F.lit(None)).alias(c) for c in COUNTED.values()])
-        for name, column in COUNTED.items()
-    ])
-    values = _with_pane(reports, every_us).select(*keys, "_pane", F.explode(alone).alias("v")).select(*keys, "_pane", "v.*").distinct()
-    windows = _to_windows(values, scope_cols, period_us, every_us).distinct()
-    return windows.groupBy(*keys, "_block", "_win").agg(
-        *[F.count(F.when(F.col("name") == name, 1)).alias(name) for name in COUNTED]
-    ).drop("_block")
-
-
-def spreads(reports: DataFrame, scope_cols: list[str], period_us: int, every_us: int, circular_drift: bool = False) -> DataFrame:
-    """``cog_iqr``, ``drift_iqr``, ``rate_of_turn_iqr`` per window. Values are
-    counted per pane and ordered within a window; a running count tells which
-    rows hold the two quartile ranks."""
-    keys = ["MMSI", *scope_cols]
-    r = _with_pane(reports, every_us).select(*keys, "_pane", *[nan_to_null(c) for c in ("COG", "TRUEHEADING", "ROT")])
-    series = F.array(
-        F.struct(F.lit(KIND_COG).alias("kind"), F.col("COG").alias("v")),
-        F.struct(F.lit(KIND_DRIFT).alias("kind"), drift_angle(F.col("COG"), F.col("TRUEHEADING"), circular_drift).alias("v")),
-        F.struct(F.lit(KIND_ROT).alias("kind"), F.col("ROT").alias("v")),
-    )
-    counted = (
-        r.select(*keys, "_pane", F.explode(series).alias("s"))
-        .select(*keys, "_pane", "s.*")
-        .where("v is not null")
-        .groupBy(*keys, "_pane", "kind", "v")
-        .agg(F.count("*").alias("c"))
-    )
-    window = [*keys, "_block", "_win"]
-    part = Window.partitionBy(*window, "kind")
-    h = _to_windows(counted, scope_cols, period_us, every_us).withColumns(
-        {
-            "_cum": F.sum("c").over(part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_n": F.sum("c").over(part),
-        }
-    )
-    quartiles = {}
-    for end, q in (("low", 0.25), ("high", 0.75)):
-        rank = nearest_rank(F.col("_n"), q)
-        quartiles[end] = (F.col("_cum") - F.col("c") <= rank) & (rank < F.col("_cum"))
-    h = h.withColumns(quartiles).where("low or high")
-
-    def spread(kind: int) -> Column:
-        low, high = (F.max(F.when((F.col("kind") == kind) & F.col(end), F.col("v"))) for end in quartiles)
-        return F.abs(low - high)
-
-    return h.groupBy(*window).agg(
-        spread(KIND_COG).alias("cog_iqr"), spread(KIND_DRIFT).alias("drift_iqr"), spread(KIND_ROT).alias("rate_of_turn_iqr")
-    ).drop("_block")
-
-
 def window_activity(
     reports: DataFrame, period_us: int = PERIOD, every_us: int = PANE, scope_cols: list[str] | None = None
 ) -> DataFrame:
@@ -152,23 +98,64 @@ def window_activity(
     return windows.agg(*[again(c).alias(c) for c, (_, again) in parts.items()]).withColumns(several).drop("_block", *ends)
 
 
+def _reports_by_window(reports: DataFrame, scope_cols: list[str], period_us: int, every_us: int, circular_drift: bool) -> DataFrame:
+    """``r``, the array of its reports, per vessel and window; some are empty. A
+    report starts with what decides which one is a window's first."""
+    keys = ["MMSI", *scope_cols]
+    numbers = {c: nan_to_null(c) for c in ("SOG", "COG", "TRUEHEADING", "ROT")}
+    report = F.struct(
+        "TIMESTAMPUTC", "LONGITUDE", "LATITUDE", "h3_cell", "SHIPANDCARGOTYPECODE",
+        numbers["SOG"], numbers["COG"], numbers["ROT"],
+        drift_angle(numbers["COG"], numbers["TRUEHEADING"], circular_drift).alias("drift"),
+        # Minus zero is the same draught as zero.
+        "NAVSTATUSCODE", (F.col("MAXDRAUGHT") + F.lit(0.0)).alias("MAXDRAUGHT"), "DESTINATION",
+    )
+    length = 2 * period_us
+    first = F.col("_pane") - F.lit(period_us - every_us)
+    blocks = F.sequence(tm.floor_micros(first, length), tm.floor_micros("_pane", length), F.lit(length).cast("long"))
+    dealt = _with_pane(reports, every_us).select(*keys, report.alias("r"), F.explode(blocks).alias("_block"))
+    starts = F.sequence(F.col("_block"), F.col("_block") + F.lit(length - every_us), F.lit(every_us).cast("long"))
+    windows = dealt.groupBy(*keys, "_block").agg(F.collect_list("r").alias("_all")).select(*keys, "_all", F.explode(starts).alias("_win"))
+    start, end = tm.from_epoch_micros("_win"), tm.from_epoch_micros(F.col("_win") + F.lit(period_us))
+    windows = windows.select(*keys, "_all", start.alias("window_start"), end.alias("_end"))
+    inside = lambda r: (r["TIMESTAMPUTC"] >= F.col("window_start")) & (r["TIMESTAMPUTC"] < F.col("_end"))
+    return windows.select(*keys, "window_start", F.filter("_all", inside).alias("r"))
+
+
 def window_summary(
     reports: DataFrame,
     period_us: int = PERIOD,
     every_us: int = PANE,
     scope_cols: list[str] | None = None,
     circular_drift: bool = False,
-    exact_counts: bool = True,
+    min_messages: int = 1,
 ) -> DataFrame:
-    """:func:`window_activity` with the spreads of course, drift and rate of
-    turn, and with exact distinct counts unless ``exact_counts`` is off."""
-    scope_cols = scope_cols or []
-    keys = ["MMSI", *scope_cols, "_win"]
-    out = window_activity(reports, period_us, every_us, scope_cols)
-    if exact_counts:
-        out = out.drop(*COUNTED).join(distinct_counts(reports, scope_cols, period_us, every_us), keys)
-    out = out.join(spreads(reports, scope_cols, period_us, every_us, circular_drift), keys, "left")
-    return out.withColumn("window_start", tm.from_epoch_micros("_win")).drop("_win")
+    """Per vessel and sliding window (``window_start``) of at least
+    ``min_messages`` reports: their number, maximum speed, status flags, exact
+    distinct counts and the spreads of course, drift and rate of turn."""
+    if period_us % every_us:
+        raise ValueError("period must be a whole number of steps")
+    w = _reports_by_window(reports, scope_cols or [], period_us, every_us, circular_drift).where(F.size("r") >= min_messages)
+    series = {"cog_iqr": "COG", "drift_iqr": "drift", "rate_of_turn_iqr": "ROT"}
+    w = w.withColumns({name: F.sort_array(F.array_compact(F.col("r")[c])) for name, c in series.items()})
+
+    def spread(name: str) -> Column:
+        low, high = (F.get(F.col(name), nearest_rank(F.size(name), q).cast("int")) for q in (0.25, 0.75))
+        return F.abs(low - high).alias(name)
+
+    status = lambda code: F.coalesce(F.array_contains(F.col("r")["NAVSTATUSCODE"], code), F.lit(False))
+    summary = F.struct(
+        F.size("r").cast("long").alias("number_of_messages"),
+        F.array_max(F.col("r")["SOG"]).alias("max_sog"),
+        F.array_min("r").alias("first"),
+        F.array_max(F.col("r")["TIMESTAMPUTC"]).alias("last_timestamp"),
+        status(NAV_MOORED).alias("moored"),
+        status(NAV_ANCHORED).alias("anchored"),
+        *[F.size(F.array_distinct(F.col("r")[c])).cast("long").alias(name) for name, c in COUNTED.items()],
+        *[spread(name) for name in series],
+    )
+    # A later filter would be moved below a plain projection and summarise each window twice.
+    return w.select("MMSI", *(scope_cols or []), "window_start", F.inline(F.array(summary)))
 
 
 VESSEL_WINDOW_COLUMNS = [

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from quayside.operators import windows
 from quayside.plans import positions, stays, traffic
 from quayside.sources.tables import Tables
 
@@ -60,3 +63,19 @@ def test_approximate_counts(spark):
     must = set(counts[counts > cutoff + 0.02 * total].index)
     assert must <= set(top.h3_cell)
 
+
+
+def test_window_summary_moves_each_report_twice_at_most(spark):
+    rows = [(1, datetime.datetime(2024, 1, 1, 6 + i // 60, i % 60), float(i % 7)) for i in range(400)]
+    reports = spark.createDataFrame(rows, "MMSI long, TIMESTAMPUTC timestamp_ntz, COG double")
+    doubles, longs = ("LATITUDE", "LONGITUDE", "SOG", "TRUEHEADING", "ROT", "MAXDRAUGHT"), ("h3_cell", "NAVSTATUSCODE")
+    reports = reports.withColumns(
+        {c: F.lit(0.0) for c in doubles} | {c: F.lit(5).cast("long") for c in longs}
+        | {"SHIPANDCARGOTYPECODE": F.lit(70), "DESTINATION": F.lit(None).cast("string")}
+    )
+    summary = windows.window_summary(reports)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    full = summary.where("number_of_messages = 360").collect()
+    assert [(r.window_start.hour, r.window_start.minute) for r in full] == [(6, 0), (6, 30)]
+    assert all((r.cog_iqr, r.number_of_h3_cells, r.destination_count, r.moored) == (4.0, 1, 1, True) for r in full)
