@@ -79,3 +79,12 @@ def test_window_summary_moves_each_report_twice_at_most(spark):
     full = summary.where("number_of_messages = 360").collect()
     assert [(r.window_start.hour, r.window_start.minute) for r in full] == [(6, 0), (6, 30)]
     assert all((r.cog_iqr, r.number_of_h3_cells, r.destination_count, r.moored) == (4.0, 1, 1, True) for r in full)
+
+
+def test_few_vessels_take_a_small_sketch(spark):
+    rows = [(port, str(1_700_000_000_000 + i), i % (port * 10)) for port in (1, 5) for i in range(200)]
+    calls = spark.createDataFrame(rows, "port_id long, TIMESTAMPUTC_PORTCALL string, MMSI long")
+    got = traffic.approx_distinct_vessels_per_port_day(calls)
+    # Sketches are objects that grow; fixed registers would be columns of a plain hash table.
+    assert "ObjectHashAggregate" in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r.port_id, r.calls, r.vessels_approx) for r in got.collect()} == {(1, 200, 10), (5, 200, 50)}
