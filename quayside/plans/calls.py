@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions import grid
 from quayside.functions import time as tm
 from quayside.functions.labels import ship_type_label
-from quayside.operators.cover import cover_spans, span_cells, visited_cells
+from quayside.operators.cover import cover_polygons, cover_spans, span_cells, visited_cells
 from quayside.operators.sizing import stored_once
 from quayside.session import scratch_dir
 from quayside.sources import csv as csv_io
