@@ -8,9 +8,9 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 from quayside.operators import windows
-from quayside.plans import positions, stays, traffic
+from quayside.plans import density, positions, stays, traffic
 from quayside.sources.tables import Tables
 
 
@@ -88,3 +88,10 @@ def test_few_vessels_take_a_small_sketch(spark):
     # Sketches are objects that grow; fixed registers would be columns of a plain hash table.
     assert "ObjectHashAggregate" in got._jdf.queryExecution().executedPlan().toString()
     assert {(r.port_id, r.calls, r.vessels_approx) for r in got.collect()} == {(1, 200, 10), (5, 200, 50)}
+
+
+def test_density_map_gets_more_tasks_for_more_reports(spark, sf001):
+    reports = Tables(spark, sf001).ais_reports.limit(3000).localCheckpoint()
+    few, many = (density.traffic_density(reports, reports_per_task=n) for n in (3000, 100))
+    assert few.rdd.getNumPartitions() < many.rdd.getNumPartitions() == 30
+    assert_same_rows(many, few.toPandas())
