@@ -38,18 +38,18 @@ def traffic_density(reports: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
     legs without duration, which add nothing.
 
     The number of tasks grows with the reports. Pieces are summed per vessel and
-    day where they arise, so that a busy cell does not burden the task it goes to.
+    hour where they arise, so that a busy cell does not burden the task it goes to.
     """
     tasks = tasks_for(reports, reports_per_task)
     placed = reports.where(F.col("LATITUDE").between(-90, 90) & F.col("LONGITUDE").between(-180, 180)).select("MMSI", *ORDER)
-    placed = deal(placed.withColumn("day", chunk_of("TIMESTAMPUTC", tm.DAY_US)), tasks, "MMSI", "day")
-    legs = with_previous(placed.withColumn("_chunk", F.col("day")), ["MMSI"], ORDER, ORDER, out="start")
+    placed = deal(placed.withColumn("hour", chunk_of("TIMESTAMPUTC")), tasks, "MMSI", "hour")
+    legs = with_previous(placed.withColumn("_chunk", F.col("hour")), ["MMSI"], ORDER, ORDER, out="start")
     duration = tm.epoch_micros("TIMESTAMPUTC") - tm.epoch_micros("start.TIMESTAMPUTC")
     near = lambda c: F.abs(F.col(c) - F.col(f"start.{c}")) <= F.lit(MAX_LEG_DEGREES)
     legs = legs.where((duration > 0) & (duration <= F.lit(MAX_LEG_US)) & near("LATITUDE") & near("LONGITUDE"))
     grid = lambda c, origin: (F.col(c) + F.lit(origin)) * F.lit(cells_per_degree)
     legs = legs.select(
-        "MMSI", "day",
+        "MMSI", "hour",
         tm.month_start("start.TIMESTAMPUTC").alias("month"),
         ship_type_label("start.SHIPANDCARGOTYPECODE").alias("category"),
         (duration / F.lit(float(tm.HOUR_US))).alias("hours"),
@@ -60,17 +60,17 @@ def traffic_density(reports: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
     ends = F.array(F.lit(0.0), F.lit(1.0))
     legs = legs.withColumn("cuts", F.array_sort(F.concat(ends, _crossings(y1, y2), _crossings(x1, x2))))
     pairs = F.zip_with(F.slice("cuts", F.lit(1), F.size("cuts") - 1), F.slice("cuts", F.lit(2), F.size("cuts") - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    pieces = legs.select("MMSI", "day", "month", "category", "hours", "y1", "y2", "x1", "x2", F.explode(pairs).alias("p"))
+    pieces = legs.select("MMSI", "hour", "month", "category", "hours", "y1", "y2", "x1", "x2", F.explode(pairs).alias("p"))
     middle = (F.col("p.a") + F.col("p.b")) / 2
     pieces = pieces.where("p.b > p.a").select(
-        "MMSI", "day", "month", "category",
+        "MMSI", "hour", "month", "category",
         F.floor(y1 + middle * (y2 - y1)).cast("long").alias("row"),
         F.floor(x1 + middle * (x2 - x1)).cast("long").alias("col"),
         ((F.col("p.b") - F.col("p.a")) * F.col("hours")).alias("hours"),
     )
     cell = ["month", "category", "row", "col"]
-    daily = pieces.groupBy("MMSI", "day", *cell).agg(F.sum("hours").alias("hours"))
-    return deal(daily, tasks, *cell).groupBy(*cell).agg(F.sum("hours").alias("hours"))
+    hourly = pieces.groupBy("MMSI", "hour", *cell).agg(F.sum("hours").alias("hours"))
+    return deal(hourly, tasks, *cell).groupBy(*cell).agg(F.sum("hours").alias("hours"))
 
 
 # Jobs over a folder of tables -------------------------------------------------
