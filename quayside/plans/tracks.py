@@ -2,9 +2,13 @@
 
 Two reports belong together if a ship can have sent both: they are close in time
 and place, directly or through others in between. Comparing all such pairs would
-take the square of a busy id's reports, so reports are first put into cells of
-time and space so small that all of a cell belong together. What remains is to
-find which cells are linked, and most of that shows from a few figures per cell.
+take the square of a busy id's reports.
+
+An id's reports are first cut into stretches wherever it is silent for too long. A
+stretch in which each report can follow from the one before is one track, as
+nearly all are. Only the reports of the other stretches are put into cells of time
+and space so small that all of a cell belong together. What remains is to find
+which cells are linked, and most of that shows from a few figures per cell.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from pyspark.sql import functions as F
 from quayside.functions import time as tm
 from quayside.functions.geodesic import earth_position, geodesic_distance
 from quayside.operators.components import connected_components
-from quayside.operators.sizing import materialize
+from quayside.operators.sequences import chunk_of
+from quayside.operators.sizing import broadcast_if_small, materialize
 from quayside.session import scratch_dir
 from quayside.sources.tables import Tables
 
@@ -75,22 +80,62 @@ def _near_cells(cells: DataFrame) -> DataFrame:
     return home.join(seen, ["id", "bin", *"xyz"]).where(near).select("a", "b", "box_a", "box_b")
 
 
+def with_stretch(reports: DataFrame, link_us: int = LINK_US, link_m: float = LINK_M) -> DataFrame:
+    """Every report with a valid position, exact repeats once, with ``start``, the
+    first report of its stretch, and ``mixed``: whether some report of the stretch
+    is too far from the one before. Stretches are more than ``link_us`` apart.
+
+    Reports are ordered within a vessel's days; what crosses midnight is found from
+    the first and last report of each day's parts.
+    """
+    valid = reports.where(F.col("LATITUDE").between(-90, 90) & F.col("LONGITUDE").between(-180, 180))
+    # A struct is never null, so no filter on its parts makes one side of the join below differ: reports are shuffled once.
+    day = F.struct("MMSI", chunk_of("TIMESTAMPUTC", tm.DAY_US).alias("day"))
+    days = valid.withColumn("_day", day).repartition("_day").dropDuplicates()
+    days = days.withColumn("_at", F.struct(tm.epoch_micros("TIMESTAMPUTC").alias("us"), "LATITUDE", "LONGITUDE"))
+    silent = lambda a, b: F.coalesce(b["us"] - a["us"] > F.lit(link_us), F.lit(False))
+    apart = lambda a, b: F.coalesce(~silent(a, b) & ~_linked(a, b, link_us, link_m), F.lit(False))
+    in_day = Window.partitionBy("_day").orderBy("_at")
+    days = days.withColumn("_before", F.lag("_at").over(in_day))
+    days = days.withColumn("_part", F.sum(silent(F.col("_before"), F.col("_at")).cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+
+    parts = days.groupBy("_day", "_part").agg(
+        F.min("_at").alias("first"), F.max("_at").alias("last"), F.bool_or(apart(F.col("_before"), F.col("_at"))).alias("mixed")
+    )
+    in_order = Window.partitionBy("MMSI").orderBy("first")
+    parts = parts.where("first.us is not null").withColumn("MMSI", F.col("_day.MMSI")).withColumn("_before", F.lag("last").over(in_order))
+    begins = F.col("_before").isNull() | silent(F.col("_before"), F.col("first"))
+    parts = parts.withColumn("mixed", F.col("mixed") | apart(F.col("_before"), F.col("first")))
+    parts = parts.withColumn("start", F.last(F.when(begins, F.col("first")), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = parts.withColumn("mixed", F.bool_or("mixed").over(Window.partitionBy("MMSI", "start")))
+    by_day = parts.groupBy("_day").agg(F.sort_array(F.collect_list(F.struct("_part", "start", "mixed"))).alias("_parts"))
+    own = F.get("_parts", F.col("_part").cast("int"))
+    # Reports without an id or a time are in no known order and are looked at like mixed ones.
+    mixed = F.col("MMSI").isNull() | F.coalesce(own["mixed"], F.lit(True))
+    return days.join(by_day, "_day", "left").select(*reports.columns, own["start"].alias("start"), mixed.alias("mixed"))
+
+
 def with_track_group(reports: DataFrame, link_us: int = LINK_US, link_m: float = LINK_M) -> DataFrame:
     """Every report with a valid position, exact repeats once, with ``group``:
     equal for reports of an id that are linked directly or through others.
 
-    Cells that surely hold linked reports are joined first. Only pairs of cells
-    that this leaves apart are looked at closer, first by parts of cells, then
-    report by report where parts lie right at the limit.
+    Of mixed stretches, cells that surely hold linked reports are joined first.
+    Only pairs of cells that this leaves apart are looked at closer, first by parts
+    of cells, then report by report where parts lie right at the limit.
     """
     cube = link_m / CUBES_PER_LINK
-    at = lambda c, size: F.floor(F.col(c) / F.lit(size)).cast("long")
-    placed = reports.where(F.col("LATITUDE").between(-90, 90) & F.col("LONGITUDE").between(-180, 180)).dropDuplicates()
-    points = placed.select("MMSI", "LATITUDE", "LONGITUDE", tm.epoch_micros("TIMESTAMPUTC").alias("us"), earth_position("LATITUDE", "LONGITUDE").alias("p"))
-    cell = lambda us, p: F.struct(
-        F.col("MMSI"), F.floor(us / F.lit(link_us)).cast("long").alias("bin"),
-        *[F.floor(p[c] / F.lit(cube)).cast("long").alias(f"c{c}") for c in "xyz"],
-    )
+    path = scratch_dir(reports.sparkSession, "stretches")
+    with_stretch(reports, link_us, link_m).write.parquet(path)
+    placed = reports.sparkSession.read.parquet(path)
+
+    def cell(us: Column, p: Column) -> Column:
+        return F.struct(
+            F.col("MMSI"), F.floor(us / F.lit(link_us)).cast("long").alias("bin"),
+            *[F.floor(p[c] / F.lit(cube)).cast("long").alias(f"c{c}") for c in "xyz"],
+        )
+
+    mixed = placed.where("mixed").drop("start", "mixed")
+    points = mixed.select("MMSI", "LATITUDE", "LONGITUDE", tm.epoch_micros("TIMESTAMPUTC").alias("us"), earth_position("LATITUDE", "LONGITUDE").alias("p"))
     points = points.withColumn("cell", cell(F.col("us"), F.col("p"))).select("cell", "us", "LATITUDE", "LONGITUDE", "p.*")
     cells = materialize(_box(points, ["cell"]))
     judged = materialize(_near_cells(cells).select("a", "b", _judge(F.col("box_a"), F.col("box_b"), link_us, link_m).alias("linked")))
@@ -105,7 +150,10 @@ def with_track_group(reports: DataFrame, link_us: int = LINK_US, link_m: float =
         groups = _join_groups(groups, _closer_look(points, open_pairs, cube, link_us, link_m))
     group = groups.select(F.col("node").alias("_cell"), F.col("component").alias("group"))
     own = cell(tm.epoch_micros("TIMESTAMPUTC"), earth_position("LATITUDE", "LONGITUDE"))
-    return placed.withColumn("_cell", own).join(group, "_cell").drop("_cell")
+    first = cell(F.col("start.us"), earth_position("start.LATITUDE", "start.LONGITUDE"))
+    # No cell reaches into two stretches, so that of its first report names a stretch.
+    whole = placed.where("not mixed").withColumn("group", first).drop("start", "mixed")
+    return whole.unionByName(mixed.withColumn("_cell", own).join(group, "_cell").drop("_cell"))
 
 
 def _closer_look(points: DataFrame, pairs: DataFrame, cube: float, link_us: int, link_m: float) -> DataFrame:
@@ -165,9 +213,7 @@ def tracks(grouped: DataFrame) -> DataFrame:
 def separate_mixed_vessel_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tracks of every vessel id; all reports are written with their track's number."""
     grouped = with_track_group(Tables(spark, tables_dir).ais_reports)
-    path = scratch_dir(spark, "tracks")
-    grouped.write.parquet(f"{path}/grouped")
-    grouped = spark.read.parquet(f"{path}/grouped")
-    found = tracks(grouped)
-    grouped.join(found.select("MMSI", "group", "track"), ["MMSI", "group"]).drop("group").write.parquet(f"{path}/reports")
+    found = materialize(tracks(grouped))
+    numbers, _ = broadcast_if_small(found.select("MMSI", "group", "track"))
+    grouped.join(numbers, ["MMSI", "group"]).drop("group").write.parquet(f"{scratch_dir(spark, 'tracks')}/reports")
     return found.select("MMSI", "track", "track_start", "track_end", "reports", "at_once")

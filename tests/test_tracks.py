@@ -70,3 +70,18 @@ def test_tracks_are_those_of_all_pairs(spark, kind):
     want = expected_tracks(reports)
     assert len({m for m, *_, at_once in want if at_once > 1}) > 1
     assert sorted(map(tuple, got.collect())) == [tuple(getattr(v, "to_pydatetime", lambda v=v: v)() for v in row) for row in want]
+
+
+def test_only_stretches_with_leaps_are_mixed(spark):
+    # Made up for the test: a ship that passes midnight, is silent for three hours and goes
+    # on; and two ships with one id, twenty degrees apart, that take turns after midnight.
+    late = START + datetime.timedelta(hours=22)
+    at = lambda hours: late + datetime.timedelta(hours=hours)
+    alone = [(1, at(h), 5.0, 5.0 + h / 10, 0.0) for h in (0, 1, 1, 3, 6, 7)]
+    shared = [(2, at(h), 5.0, 5.0 + 20 * (h in (3, 5)), 0.0) for h in (0, 1, 2, 3, 4, 5, 9)]
+    rows = tracks.with_stretch(spark.createDataFrame(alone + shared + [(None, at(0), 5.0, 5.0, 0.0)], DDL)).collect()
+    seconds = lambda hours: int((at(hours) - datetime.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    got = sorted((r.MMSI, r.TIMESTAMPUTC, r.start.us, r.mixed) for r in rows if r.MMSI)
+    want = [(1, at(h), seconds(6 if h > 3 else 0), False) for h in (0, 1, 3, 6, 7)]
+    assert got == want + [(2, at(h), seconds(9 if h == 9 else 0), h < 9) for h in (0, 1, 2, 3, 4, 5, 9)]
+    assert [r.mixed for r in rows if r.MMSI is None] == [True]
