@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from quayside.operators.cover import cover_polygons, cover_spans, visited_cells
+from quayside.plans import stays
 from quayside.schemas import GEOMETRY
 
 
@@ -25,3 +28,22 @@ def test_ports_are_found_for_visited_cells_only(spark):
     got = [tuple(r) for r in visited_cells(spans, reports).collect()]
     assert len(got) == len(set(got))
     assert set(got) == {(port, cell) for port, cell in cells if cell in visited}
+
+
+#: Jobs that match reports with ports.
+MATCHING = [
+    stays.approx_stay_hours_per_port_job,
+]
+
+
+@pytest.mark.parametrize("job", MATCHING)
+def test_ports_are_not_sent_to_every_executor(spark, sf001, capsys, job):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        job(spark, sf001).explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "BroadcastHashJoin" not in plan
