@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quayside.operators.cover import cover_polygons, cover_spans, visited_cells
-from quayside.plans import stays
+from quayside.plans import stays, voyages
 from quayside.schemas import GEOMETRY
 
 
@@ -33,6 +33,7 @@ def test_ports_are_found_for_visited_cells_only(spark):
 #: Jobs that match reports with ports.
 MATCHING = [
     stays.approx_stay_hours_per_port_job,
+    voyages.calls_against_destination_job,
 ]
 
 
