@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quayside.operators.cover import cover_polygons, cover_spans, visited_cells
-from quayside.plans import events, stays, voyages
+from quayside.plans import calls, events, stays, voyages
 from quayside.schemas import GEOMETRY
 
 
@@ -35,6 +35,7 @@ MATCHING = [
     stays.approx_stay_hours_per_port_job,
     voyages.calls_against_destination_job,
     events.events_per_port_job,
+    calls.first_stop_per_bucket_job,
 ]
 
 
