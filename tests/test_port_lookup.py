@@ -36,6 +36,7 @@ MATCHING = [
     voyages.calls_against_destination_job,
     events.events_per_port_job,
     calls.first_stop_per_bucket_job,
+    calls.ship_type_mix_from_reports_job,
 ]
 
 
