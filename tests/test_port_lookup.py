@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quayside.operators.cover import cover_polygons, cover_spans, visited_cells
-from quayside.plans import calls, events, stays, voyages
+from quayside.plans import calls, events, positions, stays, voyages
 from quayside.schemas import GEOMETRY
 
 
@@ -37,6 +37,7 @@ MATCHING = [
     events.events_per_port_job,
     calls.first_stop_per_bucket_job,
     calls.ship_type_mix_from_reports_job,
+    positions.stops_outside_ports_job,
 ]
 
 
