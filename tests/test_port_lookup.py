@@ -38,6 +38,7 @@ MATCHING = [
     calls.first_stop_per_bucket_job,
     calls.ship_type_mix_from_reports_job,
     positions.stops_outside_ports_job,
+    calls.vessel_port_sequences_job,
 ]
 
 
