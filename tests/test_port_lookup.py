@@ -39,6 +39,7 @@ MATCHING = [
     calls.ship_type_mix_from_reports_job,
     positions.stops_outside_ports_job,
     calls.vessel_port_sequences_job,
+    voyages.voyages_between_ports_job,
 ]
 
 
