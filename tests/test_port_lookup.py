@@ -40,6 +40,7 @@ MATCHING = [
     positions.stops_outside_ports_job,
     calls.vessel_port_sequences_job,
     voyages.voyages_between_ports_job,
+    calls.monthly_calls_per_country_job,
 ]
 
 
