@@ -41,6 +41,7 @@ MATCHING = [
     calls.vessel_port_sequences_job,
     voyages.voyages_between_ports_job,
     calls.monthly_calls_per_country_job,
+    events.port_call_activity_job,
 ]
 
 
