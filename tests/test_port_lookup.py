@@ -42,6 +42,7 @@ MATCHING = [
     voyages.voyages_between_ports_job,
     calls.monthly_calls_per_country_job,
     events.port_call_activity_job,
+    calls.port_calls_keep_first_job,
 ]
 
 
