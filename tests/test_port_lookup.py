@@ -43,6 +43,7 @@ MATCHING = [
     calls.monthly_calls_per_country_job,
     events.port_call_activity_job,
     calls.port_calls_keep_first_job,
+    calls.port_calls_per_day_job,
 ]
 
 
