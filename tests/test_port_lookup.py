@@ -44,6 +44,7 @@ MATCHING = [
     events.port_call_activity_job,
     calls.port_calls_keep_first_job,
     calls.port_calls_per_day_job,
+    stays.port_dwell_by_ship_type_job,
 ]
 
 
