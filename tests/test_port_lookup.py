@@ -46,6 +46,7 @@ MATCHING = [
     calls.port_calls_per_day_job,
     stays.port_dwell_by_ship_type_job,
     stays.port_stays_job,
+    calls.port_to_port_moves_job,
 ]
 
 
