@@ -121,16 +121,21 @@ def fit(vectors: list[tuple[list[int], list[float]]], labels: list[int], passes:
     held = np.arange(len(y)) % 5 == 4
     if not 0 < y[held].sum() < held.sum():
         held[:] = True
-    rows = np.repeat(np.arange(len(y), dtype=np.int32), [len(c) for c, _ in vectors])
-    cols = np.concatenate([np.asarray(c, np.int32) for c, _ in vectors])
-    vals = np.concatenate([np.asarray(v, np.float32) for _, v in vectors])
+    columns = [np.asarray(c, np.int32) for c, _ in vectors]
+    documents = np.zeros(BUCKETS, np.int32)
+    for c in columns:
+        documents[c] += 1
+    # Rare features are left out before the rest is joined, which saves memory.
+    common = [documents[c] >= LEAST_DOCUMENTS for c in columns]
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), [np.count_nonzero(k) for k in common])
+    cols = np.concatenate([c[k] for c, k in zip(columns, common)])
+    vals = np.concatenate([np.asarray(v, np.float32)[k] for (_, v), k in zip(vectors, common)])
     used = ~held if (~held).any() else held
-    common = np.bincount(cols, minlength=BUCKETS) >= LEAST_DOCUMENTS
-    rows, cols, vals = (x[common[cols]] for x in (rows, cols, vals))
     keep = used[rows]
-    number = np.cumsum(used) - 1
+    number = (np.cumsum(used) - 1).astype(np.int32)
     w, b = _descend(number[rows[keep]], cols[keep], vals[keep], y[used], BUCKETS, 1e-6, passes, 500)
-    z = (np.bincount(rows, vals * w[cols], len(y)) + b)[held]
+    keep = held[rows]
+    z = (np.bincount(rows[keep], vals[keep] * w[cols[keep]], len(y)) + b)[held]
     idx = np.arange(held.sum())
     slope, shift = _descend(idx, np.zeros(len(idx), int), z / 10, y[held], 1, 1e-3, 400, len(idx))
     return TextModel(w * slope[0] / 10, b * slope[0] / 10 + shift)
@@ -152,7 +157,7 @@ def fit_on(documents: DataFrame, labels: DataFrame, label: Column, max_rows: int
 
     def vectors(batches):
         for batch in batches:
-            made = [document_vector(t) for t in batch["text"]]
+            made = [(np.asarray(c, np.int32), np.asarray(v, np.float32)) for c, v in map(document_vector, batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "cols": [c for c, _ in made], "vals": [v for _, v in made]})
 
     def train(batches):
@@ -169,7 +174,11 @@ def fit_on(documents: DataFrame, labels: DataFrame, label: Column, max_rows: int
 
 
 def logit_column(model: TextModel, text: Column) -> Column:
-    """Calibrated log-odds of each text, scored in Arrow batches."""
+    """Calibrated log-odds of each text, scored in Arrow batches.
+
+    Marked as not deterministic, so that a filter on the score does not make
+    Spark score each text a second time in a worker of its own.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -177,4 +186,4 @@ def logit_column(model: TextModel, text: Column) -> Column:
         for texts in batches:
             yield pd.Series([of(words_of(t)) for t in texts], dtype="float64")
 
-    return score(text)
+    return score.asNondeterministic()(text)

@@ -67,6 +67,12 @@ def test_without_labels_everything_is_kept(spark, labelled):
     assert site_quality.keep_acceptable(df, labelled[1].where("false")).count() == 3
 
 
+def test_a_filter_on_the_score_scores_each_text_once(spark, capsys):
+    labels = spark.createDataFrame([(0, 1, 0), (1, 0, 0)], "doc_id long, quality int, toxic int")
+    site_quality.keep_acceptable(documents(spark, ["some text", None, ""]), labels).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 1
+
+
 def test_benchmark_hits_equal_a_plain_search(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(12)]
