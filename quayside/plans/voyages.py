@@ -27,7 +27,11 @@ def voyages(reports: DataFrame, cover: DataFrame, max_gap_us: int = MAX_GAP_US,
     arrival the first one of the stay after. Reports without a valid position
     add nothing to the distance. ``cover`` has one port per cell at most."""
     r = reports.dropDuplicates().select("MMSI", *ORDER, "h3_cell").join(cover, "h3_cell", "left").drop("h3_cell")
-    tracked, chunks = with_track_length(r, ["MMSI"], ORDER, "LATITUDE", "LONGITUDE")
+    # Reports without vessel or time are on no voyage. The joins below would drop them
+    # from some of their inputs only, and those without a port from others; with equal
+    # inputs, the track lengths and the stays come from one shuffle of the reports.
+    r = r.withColumn("_chunk", chunk_of(ORDER[0])).where(F.col("MMSI").isNotNull() & F.col("_chunk").isNotNull())
+    tracked, chunks = with_track_length(r, ["MMSI"], [*ORDER, "port_id"], "LATITUDE", "LONGITUDE")
     runs = islands(
         tracked, ["MMSI"], ORDER, "port_id", max_gap_us, first_cols=["LONGITUDE", "LATITUDE", "_sailed"], last_cols=["_sailed"]
     ).where(F.col("rows") >= min_reports)

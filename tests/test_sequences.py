@@ -7,7 +7,7 @@ import random
 import re
 
 from quayside.operators.sequences import islands, nearest_known
-from quayside.plans import cargo, stays
+from quayside.plans import cargo, stays, voyages
 
 START = datetime.datetime(2022, 1, 3)
 REPORT = "MMSI long, TIMESTAMPUTC timestamp_ntz, LONGITUDE double, LATITUDE double, h3_cell long, MAXDRAUGHT double, DESTINATION string"
@@ -88,3 +88,17 @@ def test_draughts_before_and_after_share_the_reports(spark):
         assert reads(cargo.loading_at_ports(visits, reports)) == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_voyages_pass_over_reports_without_vessel_or_time(spark):
+    cover = spark.range(1, 3).selectExpr("id as h3_cell", "id as port_id")
+    reports = made_up_reports(spark)
+    whole = reports.where("MMSI is not null and TIMESTAMPUTC is not null")
+    found, want = [sorted((*r[:5], round(r.distance_m, 3)) for r in voyages.voyages(df, cover).collect()) for df in (reports, whole)]
+    assert found == want and len(found) > 5
+
+
+def test_voyages_shuffle_whole_reports_once(spark):
+    cover = spark.range(1, 3).selectExpr("id as h3_cell", "id as port_id")
+    # The second read only lists the hours in which each vessel reports.
+    assert reads(voyages.voyages(made_up_reports(spark), cover)) == 2
